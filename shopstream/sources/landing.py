@@ -18,7 +18,7 @@ single huge file does not end up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.columns import UUID_PATTERN, canonical_uuid
@@ -197,8 +197,6 @@ def table_names(files: DataFrame) -> DataFrame:
         .where(name.endswith(".csv"))
         .withColumn("table_name", F.when(cleaned != "", cleaned))
     )
-    from pyspark.sql import Window
-
     per_name = Window.partitionBy("folder", "table_name")
     return named.withColumn(
         "collides", F.col("table_name").isNotNull() & (F.count(F.lit(1)).over(per_name) > 1)
@@ -248,12 +246,27 @@ def with_table_names(rows: DataFrame, lines: DataFrame) -> DataFrame:
     return joined.withColumn("table_name", checked_name).where(F.col("table_name").isNotNull())
 
 
+def landing_files(lines: DataFrame, checked: DataFrame) -> DataFrame:
+    """One row per landing file: its status and the table it loads into.
+
+    Columns: folder, file_name, table_name (NULL for files that are not
+    ``.csv``), data_lines, bad_lines, first_bad_line, accepted.
+    """
+    names = table_names(lines.where(F.col("line_no") == 1)).select("folder", "file_name", "table_name")
+    return file_status(checked).join(names, ["folder", "file_name"], "left")
+
+
 def load_customer_rows(lines: DataFrame, *, bounded: bool = False) -> DataFrame:
     """Typed event rows of every accepted customer file, with its table name.
 
     Columns: table_name, file_name, line_no and the six event columns.
     """
     checked = check_lines(lines.where(F.col("folder") == CUSTOMER_FOLDER), bounded=bounded)
+    return customer_rows(lines, checked)
+
+
+def customer_rows(lines: DataFrame, checked: DataFrame) -> DataFrame:
+    """Typed event rows of the accepted customer files among already checked lines."""
     rows = accepted_lines(checked, CUSTOMER_FOLDER).select(
         "folder", "file_name", "line_no", *event_values()
     )
@@ -264,7 +277,11 @@ def load_customer_rows(lines: DataFrame, *, bounded: bool = False) -> DataFrame:
 
 def load_item_rows(lines: DataFrame) -> DataFrame:
     """Typed product rows of every accepted item file (file_name, line_no, four item columns)."""
-    checked = check_lines(lines.where(F.col("folder") == ITEM_FOLDER))
+    return item_rows(check_lines(lines.where(F.col("folder") == ITEM_FOLDER)))
+
+
+def item_rows(checked: DataFrame) -> DataFrame:
+    """Typed product rows of the accepted item files among already checked lines."""
     return accepted_lines(checked, ITEM_FOLDER).select("file_name", "line_no", *item_values())
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _VERSION_PREFIX = "v-"
+_GROUP_MARKER = "_committed"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -35,6 +36,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    return _children(spark, path)
+
+
 def _children(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
@@ -67,8 +73,7 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new version of ``name`` and return the version path."""
-        stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-        path = f"{self.table_dir(name)}/{_VERSION_PREFIX}{stamp}-{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
+        path = self.new_version_path(name)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -89,6 +94,37 @@ class TableStore:
             return self.read(name, schema)
         return self.spark.createDataFrame([], schema)
 
+    def new_version_path(self, name: str) -> str:
+        stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+        return f"{self.table_dir(name)}/{_VERSION_PREFIX}{stamp}-{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
+
+    def write_group(self, name: str, tables: dict[str, DataFrame],
+                    partition_by: dict[str, list[str]] | None = None) -> str:
+        """Write several tables as one version of ``name``, committed together.
+
+        Each member is written to its own sub-folder; the version becomes
+        current only when the commit marker is written after all of them.
+        """
+        path = self.new_version_path(name)
+        for member, df in tables.items():
+            writer = df.write.mode("errorifexists")
+            columns = (partition_by or {}).get(member)
+            if columns:
+                writer = writer.partitionBy(*columns)
+            writer.parquet(f"{path}/{member}")
+        self.spark.range(1).write.mode("errorifexists").parquet(f"{path}/{_GROUP_MARKER}")
+        return path
+
+    def current_group(self, name: str) -> str | None:
+        """Path of the newest fully committed group version of ``name``, or None."""
+        table_dir = self.table_dir(name)
+        for version in reversed(_children(self.spark, table_dir)):
+            if version.startswith(_VERSION_PREFIX) and _exists(
+                self.spark, f"{table_dir}/{version}/{_GROUP_MARKER}/_SUCCESS"
+            ):
+                return f"{table_dir}/{version}"
+        return None
+
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Commit ``df`` as the new content of ``name`` and return the stored table."""
         self.write(name, df, partition_by)
