@@ -93,7 +93,12 @@ def collapse_bursts(events: DataFrame, key: list[str] = EVENT_KEY, time: str = T
     exactly the limit continues the burst, and equal times share one.  NULL
     times follow the rule of ``_null_time_keep``.
     """
-    counted = _counted(events, key, time)
+    return collapse_counted(_counted(events, key, time), key, time, gap_micros)
+
+
+def collapse_counted(counted: DataFrame, key: list[str] = EVENT_KEY, time: str = TIME,
+                     gap_micros: int = DEFAULT_GAP_MICROS) -> DataFrame:
+    """``collapse_bursts`` over rows already counted as ``(key, time, _copies)``."""
     timed = _bucketed(counted, key, time, gap_micros)
     carried = (
         timed.groupBy(*key, "_b").agg(F.max("_us").alias("_us"))

@@ -36,6 +36,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     return _children(spark, path)
@@ -125,6 +130,10 @@ class TableStore:
                 return f"{table_dir}/{version}"
         return None
 
+    def tables(self, prefix: str = "") -> list[str]:
+        """Names of the tables under the root that start with ``prefix``."""
+        return [n for n in _children(self.spark, self.root) if n.startswith(prefix)]
+
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Commit ``df`` as the new content of ``name`` and return the stored table."""
         self.write(name, df, partition_by)
