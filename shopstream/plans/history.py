@@ -43,6 +43,7 @@ from shopstream.sources import landing as parse
 from shopstream.sources.tables import event_log, item_catalog, landing_lines
 
 STAGE = "landing_stage"
+CHECKED_TABLE = "landing_checked"
 HISTORY_TABLE = "history"
 WAREHOUSE_TABLE = "warehouse"
 UPSERT_STATE = "warehouse_state"
@@ -83,13 +84,14 @@ def stage_landing(spark: SparkSession, data_dir: str) -> Landed:
     """
     prepare(spark)
     lines = landing_lines(spark, data_dir)
-    checked = parse.check_lines(lines)
+    store = table_store(spark, data_dir)
+    # Parse every line once; the loads below read the stored result.
+    checked = store.replace(CHECKED_TABLE, parse.check_lines(lines))
     tables = {
         "events": parse.customer_rows(lines, checked.where(F.col("folder") == parse.CUSTOMER_FOLDER)),
         "items": parse.item_rows(checked.where(F.col("folder") == parse.ITEM_FOLDER)),
         "files": parse.landing_files(lines, checked),
     }
-    store = table_store(spark, data_dir)
     path = store.write_group(STAGE, tables, partition_by={"events": ["table_name"]})
     return Landed(
         events=spark.read.schema(LANDED_SCHEMA).parquet(f"{path}/events").select(*LANDED_SCHEMA.names),

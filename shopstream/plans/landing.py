@@ -17,6 +17,7 @@ from shopstream.sources import landing as parse
 from shopstream.sources.tables import landing_lines
 
 QUARANTINE_TABLE = "quarantine"
+CHECKED_TABLE = "landing_checked"
 LOADED_EVENTS_TABLE = "landed_events"
 ITEM_TABLE = "item"
 
@@ -32,11 +33,14 @@ def validate_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every bad landing line, with the first reason it fails, to the quarantine table."""
     prepare(spark)
-    checked = parse.check_lines(landing_lines(spark, data_dir))
+    store = table_store(spark, data_dir)
+    # The check is stored first; the quarantine then filters the stored reason,
+    # which Parquet answers with a pushed-down filter.
+    checked = store.replace(CHECKED_TABLE, parse.check_lines(landing_lines(spark, data_dir)))
     bad = checked.where(F.col("reason").isNotNull()).select(
         "folder", "file_name", "line_no", "line", "reason"
     )
-    return table_store(spark, data_dir).replace(QUARANTINE_TABLE, bad)
+    return store.replace(QUARANTINE_TABLE, bad)
 
 
 def table_names_from_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,6 +115,10 @@ def _field_at(fields: Column, position: Column) -> Column:
     return F.when(position > 0, F.try_element_at(fields, position))
 
 
+def _position(header: Column, name: str) -> Column:
+    return F.coalesce(F.array_position(header, F.lit(name)), F.lit(0)).cast("int")
+
+
 def check_lines(lines: DataFrame, *, bounded: bool = False,
                 positional_header: list[str] | None = None) -> DataFrame:
     """Attach each file's header to its lines and mark every bad line.
@@ -127,27 +131,41 @@ def check_lines(lines: DataFrame, *, bounded: bool = False,
 
     ``positional_header`` replaces every file's header with fixed names, for
     loading by field position.
+
+    The work is split into small projections: the typed columns' positions
+    are found once per file, each typed field's text once per line, and the
+    failure test last, so every step stays within generated-code limits.
     """
     keys = ["folder", "file_name"]
+    lines = spread(lines)
+    positions = {name: f"_p_{name}" for name in FIELD_TYPES}
     if positional_header is None:
         headers = lines.where(F.col("line_no") == 1).select(
             *keys, F.transform(raw_fields(F.col("line")), field_value).alias("header")
         )
+        headers = headers.withColumns({p: _position(F.col("header"), n) for n, p in positions.items()})
         with_header = lines.join(broadcast_if_small(headers), keys, "left")
     else:
-        with_header = lines.withColumn(
-            "header", F.array(*[F.lit(n) for n in positional_header])
+        fixed = F.array(*[F.lit(n) for n in positional_header])
+        with_header = lines.withColumn("header", fixed).withColumns(
+            {p: _position(fixed, n) for n, p in positions.items()}
         )
 
     fields = F.col("fields")
     header = F.col("header")
-    failures = []
+    values = {
+        f"_v_{name}": field_value(_field_at(fields, F.col(p))) for name, p in positions.items()
+    }
+    failing_positions = []
     for name, kind in FIELD_TYPES.items():
-        position = F.coalesce(F.array_position(header, F.lit(name)), F.lit(0)).cast("int")
-        raw = _field_at(fields, position)
-        bad = (raw != "") & typed_value(kind, field_value(raw)).isNull()
-        failures.append(F.when(bad, F.struct(position.alias("position"), F.lit(name).alias("name"))))
-    first_type_failure = F.array_min(F.filter(F.array(*failures), lambda f: f.isNotNull()))["name"]
+        value = F.col(f"_v_{name}")
+        # An unquoted empty field is NULL and passes; "" is an empty text and fails.
+        bad = value.isNotNull() & typed_value(kind, value).isNull()
+        failing_positions.append(F.when(bad, F.col(positions[name])))
+    # The header name at the least failing position is the first typed column,
+    # in header order, whose field does not parse.
+    first_failure = F.col("_first_failure")
+    first_type_failure = F.when(first_failure.isNotNull(), F.try_element_at(header, first_failure))
 
     too_long = F.lit(False)
     if bounded:
@@ -170,7 +188,26 @@ def check_lines(lines: DataFrame, *, bounded: bool = False,
         .when(first_type_failure.isNotNull(), first_type_failure)
         .when(too_long, F.lit("text_length"))
     )
-    return with_header.withColumn("fields", raw_fields(F.col("line"))).withColumn("reason", reason)
+    helpers = [*positions.values(), *values, "_first_failure"]
+    return (
+        with_header.withColumn("fields", raw_fields(F.col("line")))
+        .withColumns(values)
+        .withColumn("_first_failure", F.least(*failing_positions))
+        .withColumn("reason", reason)
+        .drop(*helpers)
+    )
+
+
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread lines over all cores before parsing when the scan yields too few tasks.
+
+    Parsing is CPU-bound; a landing zone of many files already scans in many
+    tasks, but a few large single-block files would parse on a few cores.
+    """
+    parallelism = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < parallelism:
+        return lines.repartition(parallelism)
+    return lines
 
 
 def file_status(checked: DataFrame) -> DataFrame:

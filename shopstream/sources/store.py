@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -104,21 +105,31 @@ class TableStore:
         return f"{self.table_dir(name)}/{_VERSION_PREFIX}{stamp}-{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
 
     def write_group(self, name: str, tables: dict[str, DataFrame],
-                    partition_by: dict[str, list[str]] | None = None) -> str:
+                    partition_by: dict[str, list[str]] | None = None,
+                    derived: Callable[[str], dict[str, DataFrame]] | None = None) -> str:
         """Write several tables as one version of ``name``, committed together.
 
-        Each member is written to its own sub-folder; the version becomes
-        current only when the commit marker is written after all of them.
+        Each member is written to its own sub-folder; ``derived``, if given, is
+        called with the version path after those writes and returns further
+        members computed from the stored ones.  The version becomes current
+        only when the commit marker is written after all of them.
         """
         path = self.new_version_path(name)
+        self._write_members(path, tables, partition_by)
+        if derived is not None:
+            self._write_members(path, derived(path), partition_by)
+        self.spark.range(1).write.mode("errorifexists").parquet(f"{path}/{_GROUP_MARKER}")
+        return path
+
+    @staticmethod
+    def _write_members(path: str, tables: dict[str, DataFrame],
+                       partition_by: dict[str, list[str]] | None) -> None:
         for member, df in tables.items():
             writer = df.write.mode("errorifexists")
             columns = (partition_by or {}).get(member)
             if columns:
                 writer = writer.partitionBy(*columns)
             writer.parquet(f"{path}/{member}")
-        self.spark.range(1).write.mode("errorifexists").parquet(f"{path}/{_GROUP_MARKER}")
-        return path
 
     def current_group(self, name: str) -> str | None:
         """Path of the newest fully committed group version of ``name``, or None."""

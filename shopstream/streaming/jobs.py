@@ -157,15 +157,23 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     store, checkpoint = _places(spark, data_dir, "landing_ingest")
     lines = file_stream(spark, table_path(data_dir, "landing_lines"), spark.createDataFrame([], _LANDING_SCHEMA).schema)
 
-    def split(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        checked = parse.check_lines(batch)
+    def ingest(batch: DataFrame, batch_id: int) -> None:
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-        rows = parse.customer_rows(batch, checked.where(F.col("folder") == parse.CUSTOMER_FOLDER))
-        files = parse.landing_files(batch, checked)
-        bad = checked.where(F.col("reason").isNotNull()).select("folder", "file_name", "line_no", "line", "reason")
-        return {"events": rows.select("*", tag), "files": files.select("*", tag), "quarantine": bad}
 
-    run_available(lines, checkpoint, "append", batch_sink(store, "batch-", split))
+        def derive(path: str) -> dict[str, DataFrame]:
+            checked = spark.read.parquet(f"{path}/checked")
+            customer = checked.where(F.col("folder") == parse.CUSTOMER_FOLDER)
+            return {
+                "events": parse.customer_rows(batch, customer).select("*", tag),
+                "files": parse.landing_files(batch, checked).select("*", tag),
+                "quarantine": checked.where(F.col("reason").isNotNull()).select(
+                    "folder", "file_name", "line_no", "line", "reason"
+                ),
+            }
+
+        store.write_group(f"batch-{batch_id:012d}", {"checked": parse.check_lines(batch)}, derived=derive)
+
+    run_available(lines, checkpoint, "append", ingest)
     events = read_batches(store, "batch-", with_batch_id(LANDED_SCHEMA), member="events")
     files = read_batches(
         store, "batch-",
