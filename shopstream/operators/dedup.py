@@ -58,15 +58,18 @@ def _counted(events: DataFrame, key: list[str], time: str) -> DataFrame:
 
 
 def _bucketed(counted: DataFrame, key: list[str], time: str, gap: int) -> DataFrame:
+    """Counted rows with epoch micros and their bucket; NULL times get a NULL bucket.
+
+    No row is filtered here, so every consumer shares one scan and one shuffle
+    of the counted rows.
+    """
     us = F.unix_micros(F.col(time))
-    return (
-        counted.where(F.col(time).isNotNull())
-        .select(*key, "_copies", us.alias("_us"))
-        .withColumn("_b", floor_to_multiple(F.col("_us"), gap))
+    return counted.select(*key, "_copies", us.alias("_us")).withColumn(
+        "_b", floor_to_multiple(F.col("_us"), gap)
     )
 
 
-def _null_time_keep(counted: DataFrame, key: list[str], time: str) -> DataFrame:
+def _null_time_keep(buckets: DataFrame, key: list[str], time: str) -> DataFrame:
     """The NULL-time row a burst collapse keeps per key, if any.
 
     NULL times sort after all others.  The first NULL row continues the key's
@@ -74,9 +77,9 @@ def _null_time_keep(counted: DataFrame, key: list[str], time: str) -> DataFrame:
     all NULL rows tie with each other.  So a key keeps one NULL-time row when it
     has no timed row, or when it has two or more NULL-time rows.
     """
-    stats = counted.groupBy(*key).agg(
-        F.sum(F.when(F.col(time).isNull(), F.col("_copies"))).alias("_nulls"),
-        F.count(time).alias("_timed"),
+    stats = buckets.groupBy(*key).agg(
+        F.sum(F.when(F.col("_b").isNull(), F.col("_n"))).alias("_nulls"),
+        F.count("_last").alias("_timed"),
     )
     keep = ((F.col("_nulls") >= 1) & (F.col("_timed") == 0)) | (
         (F.col("_nulls") >= 2) & (F.col("_timed") > 0)
@@ -99,37 +102,41 @@ def collapse_bursts(events: DataFrame, key: list[str] = EVENT_KEY, time: str = T
 def collapse_counted(counted: DataFrame, key: list[str] = EVENT_KEY, time: str = TIME,
                      gap_micros: int = DEFAULT_GAP_MICROS) -> DataFrame:
     """``collapse_bursts`` over rows already counted as ``(key, time, _copies)``."""
-    timed = _bucketed(counted, key, time, gap_micros)
-    carried = (
-        timed.groupBy(*key, "_b").agg(F.max("_us").alias("_us"))
-        .select(*key, (F.col("_b") + gap_micros).alias("_b"), "_us", F.lit(True).alias("_carried"))
+    # Every branch below reads the same counted rows with the same columns,
+    # so Spark computes and shuffles them once and reuses that exchange.
+    rows = _bucketed(counted, key, time, gap_micros)
+    buckets = rows.groupBy(*key, "_b").agg(F.max("_us").alias("_last"), F.sum("_copies").alias("_n"))
+    carried = buckets.select(
+        *key, (F.col("_b") + gap_micros).alias("_b"), F.col("_last").alias("_us"),
+        F.col("_n").alias("_copies"), F.lit(True).alias("_carried"),
     )
-    rows = timed.select(*key, "_b", "_us", F.lit(False).alias("_carried")).unionByName(carried)
+    candidates = rows.select(*key, "_b", "_us", "_copies", F.lit(False).alias("_carried")).unionByName(carried)
     in_bucket = Window.partitionBy(*key, "_b").orderBy("_us")
-    previous = F.lag("_us").over(in_bucket)
     starts = (
-        rows.withColumn("_prev", previous)
-        .where(~F.col("_carried") & (F.col("_prev").isNull() | (F.col("_us") - F.col("_prev") > gap_micros)))
+        candidates.withColumn("_prev", F.lag("_us").over(in_bucket))
+        .where(
+            ~F.col("_carried") & F.col("_us").isNotNull() & (F.col("_copies") > 0)
+            & (F.col("_prev").isNull() | (F.col("_us") - F.col("_prev") > gap_micros))
+        )
         .select(F.timestamp_micros("_us").alias(time), *key)
     )
-    return starts.unionByName(_null_time_keep(counted, key, time))
+    return starts.unionByName(_null_time_keep(buckets, key, time))
 
 
 def _expand_copies(rows: DataFrame, start: str, copies: str) -> DataFrame:
     """Turn a row carrying ``copies`` into that many rows numbered ``start, start+1, ...``.
 
-    Large groups are cut into chunks that are spread over tasks before they are
-    expanded, so a group of copies holding a big share of the data does not
-    land in one task.
+    Rows are cut into chunks of at most ``_EXPAND_CHUNK`` numbers and the chunk
+    descriptors are rebalanced over tasks before they are expanded, so a group
+    of copies holding a big share of the data is numbered by many tasks.
     """
     chunk = F.lit(_EXPAND_CHUNK)
     n_chunks = F.expr(f"({copies} + {_EXPAND_CHUNK - 1}) div {_EXPAND_CHUNK}")
     spread = rows.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), n_chunks - 1)))
-    parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    spread = spread.repartition(max(parallelism, 1), F.col(start), F.col("_chunk"))
+    spread = spread.hint("rebalance")
     low = F.col(start) + F.col("_chunk") * chunk
     high = F.least(F.col(start) + F.col(copies) - 1, low + chunk - 1)
-    return spread.withColumn("rn", F.explode(F.sequence(low, high))).drop("_chunk")
+    return spread.withColumn("rn", F.explode(F.sequence(low, high))).drop("_chunk", start, copies)
 
 
 def burst_ids(events: DataFrame, key: list[str] = EVENT_KEY, time: str = TIME,
@@ -143,104 +150,91 @@ def burst_ids(events: DataFrame, key: list[str] = EVENT_KEY, time: str = TIME,
     * ``new_burst``: 1 when there is no previous time or the gap exceeds the limit;
     * ``burst``: running sum of ``new_burst``, equal times (NULLs too) counted together;
     * ``rn``: the row's 1-based position; identical rows take their positions in any order.
+
+    NULL-time rows form the key's last bucket, after every timed bucket.
     """
     gap = gap_micros
-    counted = _counted(events, key, time)
-    timed = _bucketed(counted, key, time, gap)
+    rows = _bucketed(_counted(events, key, time), key, time, gap)
 
     in_bucket = Window.partitionBy(*key, "_b").orderBy("_us")
     before = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
     upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    timed = (
-        timed.withColumn("_prev_in", F.lag("_us").over(in_bucket))
-        .withColumn("_start_in", (F.col("_us") - F.col("_prev_in") > gap).cast("int"))
-        .withColumn("_start_in", F.coalesce(F.col("_start_in"), F.lit(0)))
+    rows = (
+        rows.withColumn("_prev_in", F.lag("_us").over(in_bucket))
+        .withColumn("_start_in", F.coalesce((F.col("_us") - F.col("_prev_in") > gap).cast("int"), F.lit(0)))
         .withColumn("_rows_in", F.coalesce(F.sum("_copies").over(before), F.lit(0)))
         .withColumn("_starts_in", F.sum("_start_in").over(upto))
     )
 
-    per_key = Window.partitionBy(*key).orderBy("_b")
+    per_key = Window.partitionBy(*key).orderBy(F.asc_nulls_last("_b"))
     key_before = per_key.rowsBetween(Window.unboundedPreceding, -1)
+    first_start = (
+        F.when(F.col("_prev_last").isNull(), 1)
+        .when(F.col("_b").isNull(), 0)
+        .otherwise((F.col("_first_b") - F.col("_prev_last") > gap).cast("int"))
+    )
     buckets = (
-        timed.groupBy(*key, "_b").agg(
+        rows.groupBy(*key, "_b").agg(
             F.sum("_copies").alias("_rows_b"),
             F.min("_us").alias("_first_b"),
             F.max("_us").alias("_last_b"),
             F.sum("_start_in").alias("_within_b"),
         )
         .withColumn("_prev_last", F.lag("_last_b").over(per_key))
-        .withColumn(
-            "_first_start",
-            (F.col("_prev_last").isNull() | (F.col("_first_b") - F.col("_prev_last") > gap)).cast("int"),
-        )
+        .withColumn("_first_start", first_start)
         .withColumn("_starts_b", F.col("_within_b") + F.col("_first_start"))
         .withColumn("_rows_off", F.coalesce(F.sum("_rows_b").over(key_before), F.lit(0)))
         .withColumn("_starts_off", F.coalesce(F.sum("_starts_b").over(key_before), F.lit(0)))
     )
 
-    t = timed.alias("t")
+    r = rows.alias("r")
     b = buckets.alias("b")
-    joined = t.join(b, null_safe_condition(t, b, [*key, "_b"]), "inner")
-    first_in_bucket = F.col("t._prev_in").isNull()
-    prev_us = F.coalesce(F.col("t._prev_in"), F.col("b._prev_last"))
-    is_start = F.when(first_in_bucket, F.col("b._first_start")).otherwise(F.col("t._start_in"))
-    timed_rows = joined.select(
-        *[F.col(f"t.{c}").alias(c) for c in key],
-        F.timestamp_micros(F.col("t._us")).alias(time),
-        F.col("t._copies").alias("_copies"),
-        F.timestamp_micros(prev_us).alias("_first_prev"),
-        (F.col("t._us") - prev_us).alias("_first_gap"),
-        is_start.cast("int").alias("_first_flag"),
-        (F.col("b._starts_off") + F.col("b._first_start") + F.col("t._starts_in")).cast("bigint").alias("burst"),
-        (F.col("b._rows_off") + F.col("t._rows_in") + 1).cast("bigint").alias("_rn"),
+    joined = r.join(b, null_safe_condition(r, b, [*key, "_b"]), "inner")
+    timed = F.col("r._us").isNotNull()
+    first_in_bucket = F.col("r._prev_in").isNull()
+    prev_us = F.coalesce(F.col("r._prev_in"), F.col("b._prev_last"))
+    first_flag = F.when(first_in_bucket, F.col("b._first_start")).otherwise(F.col("r._start_in"))
+    copies = F.col("r._copies")
+    # Every NULL-time copy after the first starts a burst of its own, and all
+    # of them tie, so each carries the burst count through the last of them.
+    burst = (
+        F.col("b._starts_off") + F.col("b._first_start") + F.col("r._starts_in")
+        + F.when(timed, 0).otherwise(copies - 1)
     )
-
-    key_totals = buckets.groupBy(*key).agg(
-        F.sum("_rows_b").alias("_n_timed"),
-        F.sum("_starts_b").alias("_n_starts"),
-        F.max("_last_b").alias("_last_us"),
+    first_rn = F.col("b._rows_off") + F.col("r._rows_in") + 1
+    # Each distinct (key, time) yields its first row, then one segment for the
+    # remaining copies: a timed copy follows its own time (gap 0, no new
+    # burst); a NULL-time copy has no previous time and starts a burst.
+    segment = F.struct
+    first = segment(
+        F.lit(1).cast("bigint").alias("n"),
+        first_rn.cast("bigint").alias("rn"),
+        F.timestamp_micros(prev_us).alias("prev_time"),
+        (F.col("r._us") - prev_us).alias("gap_us"),
+        first_flag.cast("int").alias("new_burst"),
     )
-    nulls = counted.where(F.col(time).isNull()).alias("n")
-    totals = key_totals.alias("k")
-    null_joined = nulls.join(totals, null_safe_condition(nulls, totals, key), "left")
-    last_us = F.col("k._last_us")
-    null_first_flag = F.when(last_us.isNull(), 1).otherwise(0)
-    null_rows = null_joined.select(
-        *[F.col(f"n.{c}").alias(c) for c in key],
-        F.lit(None).cast("timestamp").alias(time),
-        F.col("n._copies").alias("_copies"),
-        F.timestamp_micros(last_us).alias("_first_prev"),
-        F.lit(None).cast("bigint").alias("_first_gap"),
-        null_first_flag.cast("int").alias("_first_flag"),
-        (F.coalesce(F.col("k._n_starts"), F.lit(0)) + null_first_flag + F.col("n._copies") - 1)
-        .cast("bigint").alias("burst"),
-        (F.coalesce(F.col("k._n_timed"), F.lit(0)) + 1).cast("bigint").alias("_rn"),
+    others = segment(
+        (copies - 1).cast("bigint").alias("n"),
+        (first_rn + 1).cast("bigint").alias("rn"),
+        F.when(timed, F.timestamp_micros(F.col("r._us"))).alias("prev_time"),
+        F.when(timed, F.lit(0).cast("bigint")).alias("gap_us"),
+        F.when(timed, 0).otherwise(1).cast("int").alias("new_burst"),
     )
-
-    groups = timed_rows.unionByName(null_rows)
-    out_cols = [time, *key]
-    firsts = groups.select(
-        *out_cols,
-        F.col("_first_prev").alias("prev_time"),
-        F.col("_first_gap").alias("gap_us"),
-        F.col("_first_flag").alias("new_burst"),
-        "burst",
-        F.col("_rn").cast("int").alias("rn"),
+    segments = joined.select(
+        *[F.col(f"r.{c}").alias(c) for c in key],
+        F.timestamp_micros(F.col("r._us")).alias(time),
+        burst.cast("bigint").alias("burst"),
+        F.explode(F.when(copies > 1, F.array(first, others)).otherwise(F.array(first))).alias("_s"),
     )
-    # The other copies of a row follow the first one: for a timed row the
-    # previous time is its own time (gap 0, no new burst); for a NULL-time row
-    # the previous time is NULL, so each starts a burst of its own.
-    copies = groups.where(F.col("_copies") > 1).withColumn("_from", F.col("_rn") + 1).withColumn(
-        "_more", F.col("_copies") - 1
+    flat = segments.select(
+        time, *key, "burst",
+        F.col("_s.n").alias("_n"),
+        F.col("_s.rn").alias("_from"),
+        F.col("_s.prev_time").alias("prev_time"),
+        F.col("_s.gap_us").alias("gap_us"),
+        F.col("_s.new_burst").alias("new_burst"),
     )
-    expanded = _expand_copies(copies, "_from", "_more")
-    timed_copy = F.col(time).isNotNull()
-    others = expanded.select(
-        *out_cols,
-        F.when(timed_copy, F.col(time)).alias("prev_time"),
-        F.when(timed_copy, F.lit(0).cast("bigint")).alias("gap_us"),
-        F.when(timed_copy, 0).otherwise(1).cast("int").alias("new_burst"),
-        "burst",
-        F.col("rn").cast("int").alias("rn"),
+    expanded = _expand_copies(flat, "_from", "_n")
+    return expanded.select(
+        time, *key, "prev_time", "gap_us", "new_burst", "burst", F.col("rn").cast("int").alias("rn")
     )
-    return firsts.unionByName(others)
