@@ -135,8 +135,12 @@ def partition_warehouse_by_month(spark: SparkSession, data_dir: str) -> DataFram
     """
     df = warehouse(spark, data_dir).withColumn("month", floor_to_month("event_time"))
     path = dataset_root(spark, data_dir, "warehouse_by_month")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.write.mode("overwrite").partitionBy("month").parquet(path)
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("month")
+        .parquet(path)
+    )
     schema = StructType([*WAREHOUSE_SCHEMA.fields, StructField("month", TimestampType())])
     return spark.read.schema(schema).parquet(path).select(*WAREHOUSE_COLUMNS, "month")
 
