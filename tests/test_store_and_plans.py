@@ -29,3 +29,15 @@ def test_no_python_in_plans_and_one_shuffle_for_keep_first(spark):
     assert first.count("Exchange") == 1
     for plan in (first, plan_text(collapse_bursts(df))):
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_report_plan_pushes_filters_and_prunes_columns(spark, data_root):
+    from shopstream.plans import reports
+
+    df = reports.monthly_sales_report(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    # The purchase filter reaches the event scan, below the keep-first aggregate.
+    assert "EqualTo(event_type,purchase)" in plan
+    # Only the join key of the catalog is read for a sales report.
+    assert "ReadSchema: struct<product_id:int>" in plan
+    assert "Python" not in plan
