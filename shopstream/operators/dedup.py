@@ -234,7 +234,14 @@ def burst_ids(events: DataFrame, key: list[str] = EVENT_KEY, time: str = TIME,
         F.col("_s.gap_us").alias("gap_us"),
         F.col("_s.new_burst").alias("new_burst"),
     )
-    expanded = _expand_copies(flat, "_from", "_n")
+    # Ordinary rows are numbered where they are; only groups of copies larger
+    # than a chunk are cut and rebalanced before they are numbered.
+    small = flat.where(F.col("_n") <= _EXPAND_CHUNK)
+    in_place = small.withColumn(
+        "rn", F.explode(F.sequence(F.col("_from"), F.col("_from") + F.col("_n") - 1))
+    ).drop("_from", "_n")
+    large = _expand_copies(flat.where(F.col("_n") > _EXPAND_CHUNK), "_from", "_n")
+    expanded = in_place.unionByName(large)
     return expanded.select(
         time, *key, "prev_time", "gap_us", "new_burst", "burst", F.col("rn").cast("int").alias("rn")
     )

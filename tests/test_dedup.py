@@ -5,6 +5,8 @@ import random
 from collections import defaultdict
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from fixtures import event, golden_landing, history, ts
 from shopstream.operators.dedup import burst_ids, collapse_bursts, keep_first
 from shopstream.operators.merge import merge_tables
@@ -162,3 +164,26 @@ def test_laws(spark):
     assert as_events(collapse_bursts(bursts.unionByName(bursts))) == as_events(bursts)
     assert first.exceptAll(bursts).count() == 0
     assert bursts.exceptAll(df.select(*EVENT_COLUMNS)).count() == 0
+
+
+def test_huge_group_of_copies_is_numbered_completely(spark):
+    n = 100_050
+    copies = spark.range(n).select(
+        F.lit(ts("2022-10-01 10:00:00")).alias("event_time"),
+        F.lit("view").alias("event_type"),
+        F.lit(7).alias("product_id"),
+        F.lit(Decimal("1.00")).cast("decimal(10,2)").alias("price"),
+        F.lit(1).cast("bigint").alias("user_id"),
+        F.lit(None).cast("string").alias("user_session"),
+    )
+    out = burst_ids(copies)
+    stats = out.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("rn").alias("positions"),
+        F.min("rn").alias("low"),
+        F.max("rn").alias("high"),
+        F.sum("new_burst").alias("starts"),
+        F.max("burst").alias("bursts"),
+    ).collect()[0]
+    assert (stats.rows, stats.positions, stats.low, stats.high) == (n, n, 1, n)
+    assert (stats.starts, stats.bursts) == (1, 1)
