@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -35,27 +34,36 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage that every executor can reach, and
-    all tables and stream checkpoints of these jobs live under it.  When it is
-    unset (a local session, as in tests) a fresh local folder is created and
-    registered as the session's checkpoint directory.
+    all tables and stream checkpoints of these jobs live under it.  Only a
+    local session may leave it unset: it then gets a fresh local folder, which
+    becomes the session's checkpoint directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        sc = spark.sparkContext
-        current = sc.getCheckpointDir()
-        if current:
-            return current
-        root = tempfile.mkdtemp(prefix="shopstream-")
-        sc.setCheckpointDir(root)
-        return sc.getCheckpointDir() or root
-    return root
+    if root:
+        return root
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError(
+            "set spark.checkpoint.dir to a folder that all executors share; "
+            f"a session on {sc.master} cannot keep tables on one machine's disk"
+        )
+    root = tempfile.mkdtemp(prefix="shopstream-")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
 
 
 def dataset_root(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A folder under the checkpoint root that belongs to one input data set.
 
     Jobs over different inputs never share tables, while reruns over the same
-    input find the tables an earlier run wrote.
+    input find the tables an earlier run wrote.  The input path is resolved by
+    its own file system, so a URI means the same data from any working folder.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path(data_dir)
+    resolved = path.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(path)
+    tag = hashlib.sha1(resolved.toString().rstrip("/").encode()).hexdigest()[:12]
     return "/".join([checkpoint_root(spark).rstrip("/"), "shopstream", tag, *parts])
