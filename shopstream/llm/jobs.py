@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import near_duplicates
+from shopstream.llm import near_duplicates, pii, quality_classifier, quality_rules, toxicity
+from shopstream.llm.measures import text_measures
+from shopstream.llm.shared import computed_once
 from shopstream.session import prepare
 from shopstream.sources.tables import read_table
 
@@ -16,3 +18,46 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(docs, shingle_words=4, max_distance=4).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every document and whether the adaptive quality rules keep it."""
+    docs = read_table(prepare(spark), data_dir, "documents")
+    measured = computed_once(docs.select("doc_id", "lang", "source", text_measures(F.col("text")).alias("measures")))
+    return quality_rules.judge(measured, quality_rules.adaptive_limits(measured)).select(
+        "doc_id",
+        *[f"measures.{n}" for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+        "base_failed",
+        "kept",
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, from its text and from its site and section."""
+    prepare(spark)
+    return quality_classifier.quality_scores(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts, positions, and a hash of the positions of the base kinds."""
+    docs = read_table(prepare(spark), data_dir, "documents")
+    found = docs.select("doc_id", pii.find_spans(F.col("text")).alias("found"))
+    base = F.filter("found", lambda s: s["kind"] < len(pii.BASE_KINDS))
+    return found.select(
+        "doc_id",
+        *[
+            F.size(pii.spans_of_kind(F.col("found"), i)).cast("long").alias(f"n_{kind.name}")
+            for i, kind in enumerate(pii.BASE_KINDS)
+        ],
+        F.sha2(pii.describe_spans(base), 256).alias("base_sha256"),
+        pii.describe_spans(F.col("found")).alias("spans"),
+        F.transform("found", lambda s: s["score"]).alias("scores"),
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document."""
+    prepare(spark)
+    return toxicity.toxicity_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
