@@ -2,15 +2,31 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import near_duplicates, pii, quality_classifier, quality_rules, toxicity
+from shopstream.llm import (
+    html_text,
+    mixing,
+    near_duplicates,
+    packing,
+    pii,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    toxicity,
+    vector_search,
+)
 from shopstream.llm.measures import text_measures
-from shopstream.llm.shared import computed_once
-from shopstream.session import prepare
+from shopstream.llm.shared import computed_once, if_small
+from shopstream.session import dataset_root, prepare
 from shopstream.sources.tables import read_table
 
+#: Weights of sources in the training mix, in turn.
+MIX_WEIGHTS = (5, 2, 1)
+
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near duplicates of every document, with its fingerprint in hexadecimal digits."""
@@ -61,3 +77,53 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document."""
     prepare(spark)
     return toxicity.toxicity_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def pages_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(prepare(spark), data_dir, "pages")
+    return pages.select("page_id", "url", html_text.extract_text(F.col("html")).alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long")
+    )
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in random order in 40 shards: where each one went, with a checksum of the stored text."""
+    docs = read_table(prepare(spark), data_dir, "documents")
+    path = dataset_root(spark, data_dir, "shuffled", uuid.uuid4().hex)
+    stored = F.coalesce(F.col("text"), F.lit(""))
+    return sharding.write_shards(docs, path, shards=40, seed=20_240).select(
+        "doc_id",
+        (F.octet_length(stored) + 16).cast("long").alias("size"),
+        F.crc32(stored).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 vectors most similar to each hundredth one, by inner product in steps of 1/1024."""
+    table = read_table(prepare(spark), data_dir, "embeddings").where(vector_search.usable(F.col("embedding")))
+    steps = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")))
+    vectors = computed_once(table.select(F.col("vec_id").cast("long"), steps.alias("vector")))
+    return vector_search.exact_top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that the training mix takes of every document, with its source's size and target."""
+    drawn, targets = mixing.mix(read_table(prepare(spark), data_dir, "documents"), MIX_WEIGHTS)
+    taken = drawn.groupBy("doc_id", "text_key", "source", "size").agg(
+        F.coalesce(F.sum(F.col("to_word") - F.col("from_word")), F.lit(0)).alias("taken")
+    )
+    of = if_small(targets.select(F.col("source").alias("of_source"), "source_size", "target"))
+    return taken.join(of, F.col("source").eqNullSafe(F.col("of_source"))).select(
+        "doc_id", "size", "source_size", "target", "taken"
+    )
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 words that hold no text twice."""
+    docs = read_table(prepare(spark), data_dir, "documents")
+    return packing.pack_documents(docs, cluster=F.lower("text"), capacity=2048)
