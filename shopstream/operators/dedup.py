@@ -69,13 +69,14 @@ def _bucketed(counted: DataFrame, key: list[str], time: str, gap: int) -> DataFr
     )
 
 
-def _null_time_keep(buckets: DataFrame, key: list[str], time: str) -> DataFrame:
+def _null_time_keep(buckets: DataFrame, key: list[str], time: str, always: bool = False) -> DataFrame:
     """The NULL-time row a burst collapse keeps per key, if any.
 
     NULL times sort after all others.  The first NULL row continues the key's
     last burst (its gap is unknown), each further one starts a new burst, and
     all NULL rows tie with each other.  So a key keeps one NULL-time row when it
-    has no timed row, or when it has two or more NULL-time rows.
+    has no timed row, or when it has two or more NULL-time rows.  With
+    ``always`` it keeps one whenever it has any.
     """
     stats = buckets.groupBy(*key).agg(
         F.sum(F.when(F.col("_b").isNull(), F.col("_n"))).alias("_nulls"),
@@ -84,7 +85,7 @@ def _null_time_keep(buckets: DataFrame, key: list[str], time: str) -> DataFrame:
     keep = ((F.col("_nulls") >= 1) & (F.col("_timed") == 0)) | (
         (F.col("_nulls") >= 2) & (F.col("_timed") > 0)
     )
-    return stats.where(keep).select(F.lit(None).cast("timestamp").alias(time), *key)
+    return stats.where(F.col("_nulls") >= 1 if always else keep).select(F.lit(None).cast("timestamp").alias(time), *key)
 
 
 def collapse_bursts(events: DataFrame, key: list[str] = EVENT_KEY, time: str = TIME,
@@ -100,8 +101,11 @@ def collapse_bursts(events: DataFrame, key: list[str] = EVENT_KEY, time: str = T
 
 
 def collapse_counted(counted: DataFrame, key: list[str] = EVENT_KEY, time: str = TIME,
-                     gap_micros: int = DEFAULT_GAP_MICROS) -> DataFrame:
-    """``collapse_bursts`` over rows already counted as ``(key, time, _copies)``."""
+                     gap_micros: int = DEFAULT_GAP_MICROS, keep_null_time: bool = False) -> DataFrame:
+    """``collapse_bursts`` over rows already counted as ``(key, time, _copies)``.
+
+    With ``keep_null_time`` every key with rows without a time keeps one of them.
+    """
     # Every branch below reads the same counted rows with the same columns,
     # so Spark computes and shuffles them once and reuses that exchange.
     rows = _bucketed(counted, key, time, gap_micros)
@@ -120,7 +124,7 @@ def collapse_counted(counted: DataFrame, key: list[str] = EVENT_KEY, time: str =
         )
         .select(F.timestamp_micros("_us").alias(time), *key)
     )
-    return starts.unionByName(_null_time_keep(buckets, key, time))
+    return starts.unionByName(_null_time_keep(buckets, key, time, keep_null_time))
 
 
 def _expand_copies(rows: DataFrame, start: str, copies: str) -> DataFrame:

@@ -58,8 +58,7 @@ def merge_tables(history: DataFrame, merge_pattern: str = MERGE_PATTERN,
                  columns: list[str] = EVENT_COLUMNS, name_column: str = "src_file") -> DataFrame:
     """All rows of the tables matching ``merge_pattern``, repeats kept (UNION ALL).
 
-    Returns an empty table when no table matches ``template_pattern``.  The
-    name filter is pushed into the Parquet scan.
+    Returns an empty table when no table matches ``template_pattern``.
     """
     if not has_template(history, template_pattern, name_column):
         return empty_like(history, columns)
@@ -67,10 +66,15 @@ def merge_tables(history: DataFrame, merge_pattern: str = MERGE_PATTERN,
 
 
 def union_by_position(tables: list[DataFrame], template: DataFrame) -> DataFrame:
-    """Append tables by column position, cast to the template's names and types."""
+    """Append tables by column position, cast to the template's names and types.
+
+    A table with more or fewer columns than the template fails.
+    """
     fields = template.schema.fields
     out = template.limit(0)
     for table in tables:
+        if len(table.columns) != len(fields):
+            raise ValueError(f"a table with columns {table.columns} does not fit {template.columns}")
         cols = [F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(table.columns, fields)]
         out = out.unionAll(table.select(*cols))
     return out

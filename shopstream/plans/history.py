@@ -20,11 +20,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shopstream.operators.dedup import collapse_bursts, keep_first
 from shopstream.operators.enrich import enrich
 from shopstream.operators.joins import broadcast_if_small, null_safe_condition
 from shopstream.operators.merge import has_template, merge_tables
+from shopstream.plans.landing import TYPED_EVENTS_TABLE, TYPED_ITEMS_TABLE, by_table
 from shopstream.plans.warehouse import table_store
 from shopstream.schemas import (
     EVENT_COLUMNS,
@@ -43,10 +45,10 @@ from shopstream.sources import landing as parse
 from shopstream.sources.tables import event_log, item_catalog, landing_lines
 
 STAGE = "landing_stage"
-CHECKED_TABLE = "landing_checked"
 HISTORY_TABLE = "history"
 WAREHOUSE_TABLE = "warehouse"
 UPSERT_STATE = "warehouse_state"
+FRESH_FILES = "fresh_files"
 
 _FILES_SCHEMA = (
     "folder string, file_name string, table_name string, data_lines bigint, "
@@ -76,8 +78,8 @@ class Landed:
         )
 
 
-def stage_landing(spark: SparkSession, data_dir: str) -> Landed:
-    """Validate and load every landing file once, committing rows and ledger together.
+def stage_landing(spark: SparkSession, data_dir: str, only: DataFrame | None = None) -> Landed:
+    """Validate and load every landing file (or ``only`` some) once, committing rows and ledger together.
 
     Rejected files are listed in the ledger with their first bad line and
     contribute no rows.  Two accepted files naming the same table fail the job.
@@ -85,12 +87,15 @@ def stage_landing(spark: SparkSession, data_dir: str) -> Landed:
     prepare(spark)
     lines = landing_lines(spark, data_dir)
     store = table_store(spark, data_dir)
-    # Parse every line once; the loads below read the stored result.
-    checked = store.replace(CHECKED_TABLE, parse.check_lines(lines))
+    chosen = lines if only is None else lines.join(broadcast_if_small(only), ["folder", "file_name"], "left_semi")
+    # Parse every line once; the loads below read the stored typed columns.
+    events = store.replace(TYPED_EVENTS_TABLE, parse.typed_lines(chosen, parse.CUSTOMER_FOLDER))
+    items = store.replace(TYPED_ITEMS_TABLE, parse.typed_lines(chosen, parse.ITEM_FOLDER))
+    judged = ["folder", "file_name", "line_no", "reason"]
     tables = {
-        "events": parse.customer_rows(lines, checked.where(F.col("folder") == parse.CUSTOMER_FOLDER)),
-        "items": parse.item_rows(checked.where(F.col("folder") == parse.ITEM_FOLDER)),
-        "files": parse.landing_files(lines, checked),
+        "events": by_table(parse.named_rows(events, lines)),
+        "items": parse.accepted_lines(items, parse.ITEM_FOLDER).select("file_name", "line_no", *ITEM_TABLE_COLUMNS),
+        "files": parse.landing_files(lines, events.select(judged).unionByName(items.select(judged))),
     }
     path = store.write_group(STAGE, tables, partition_by={"events": ["table_name"]})
     return Landed(
@@ -161,6 +166,16 @@ def _key_semi(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return joined.select(*[F.col(f"l.{c}").alias(c) for c in df.columns])
 
 
+_LEDGER = "folder string, file_name string, n_lines bigint, content bigint, table_name string, accepted boolean"
+
+
+def file_contents(lines: DataFrame) -> DataFrame:
+    """Each landing file with its number of lines and a hash of them, to notice new and corrected files."""
+    return lines.groupBy("folder", "file_name").agg(
+        F.count("*").alias("n_lines"), F.expr("bit_xor(xxhash64(line_no, line))").alias("content")
+    )
+
+
 def _state(store, path: str) -> dict[str, DataFrame]:
     spark = store.spark
     return {
@@ -169,9 +184,9 @@ def _state(store, path: str) -> dict[str, DataFrame]:
             "event_time timestamp, event_type string, product_id int, price decimal(10,2), "
             "user_id bigint, user_session string"
         ).parquet(f"{path}/first"),
-        "items": spark.read.schema(ITEM_SCHEMA).parquet(f"{path}/items"),
+        "items": spark.read.schema(StructType([*ITEM_SCHEMA.fields, StructField("item_file", StringType())])).parquet(f"{path}/items"),
         "warehouse": spark.read.schema(WAREHOUSE_SCHEMA).parquet(f"{path}/warehouse"),
-        "applied": spark.read.schema("folder string, file_name string").parquet(f"{path}/applied"),
+        "applied": spark.read.schema(_LEDGER).parquet(f"{path}/applied"),
     }
 
 
@@ -182,60 +197,66 @@ def _initial_state(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {
         "history": history,
         "first": first,
-        "items": items,
+        "items": items.withColumn("item_file", F.lit(None).cast("string")),
         "warehouse": enrich(first, items).select(*WAREHOUSE_COLUMNS),
-        "applied": spark.createDataFrame([], "folder string, file_name string"),
+        "applied": spark.createDataFrame([], _LEDGER),
     }
 
 
 def upsert_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply newly accepted landing files to the warehouse in place.
-
-    Starts from the warehouse of the loaded tables and catalog alone, then:
-    rows of tables that accepted files reload are removed and the new rows
-    added; only event keys that lost or gained rows get their earliest event
-    recomputed; only products that gained catalog rows are re-joined.  The
-    whole batch (history, first events, items, warehouse, applied-file
-    ledger) is committed as one group.  Files already in the ledger are not
-    applied again, so a rerun changes nothing.
+    """Apply new and corrected landing files to the warehouse in place.
+
+    Starts from the warehouse of the loaded tables and catalog alone.  Files
+    whose content is in the ledger of applied files are not parsed again, so a
+    rerun changes nothing.  For the others, rows of the tables they load into
+    are replaced; a file that is now rejected gives its table back to the loaded
+    history.  Only event keys that lost or gained rows get their earliest event
+    recomputed, and only products that lost or gained catalog rows are joined
+    again.  The whole batch (history, first events, items, warehouse, ledger) is
+    committed as one group.
     """
     prepare(spark)
     store = table_store(spark, data_dir)
     current = store.current_group(UPSERT_STATE)
     if current is None:
-        store.write_group(UPSERT_STATE, _initial_state(spark, data_dir))
-        current = store.current_group(UPSERT_STATE)
+        current = store.write_group(UPSERT_STATE, _initial_state(spark, data_dir))
     state = _state(store, current)
+    applied = state["applied"]
 
-    landed = stage_landing(spark, data_dir)
-    accepted = landed.files.where(F.col("accepted")).select("folder", "file_name", "table_name")
-    fresh = accepted.join(broadcast_if_small(state["applied"]), ["folder", "file_name"], "left_anti")
-    fresh_names = fresh.select("folder", "file_name")
-    if fresh_names.limit(1).count() == 0:
+    contents = file_contents(landing_lines(spark, data_dir))
+    known = broadcast_if_small(applied.select("folder", "file_name", "n_lines", "content"))
+    fresh = contents.join(known, ["folder", "file_name", "n_lines", "content"], "left_anti")
+    fresh = store.replace(FRESH_FILES, fresh)
+    if fresh.isEmpty():
         return state["warehouse"]
-
-    fresh_customer = fresh.where(
-        (F.col("folder") == parse.CUSTOMER_FOLDER) & F.col("table_name").isNotNull()
-    ).select(F.col("table_name").alias("src_file")).distinct()
-    fresh_tables = broadcast_if_small(fresh_customer)
-    new_rows = landed.events.join(
-        fresh_tables.withColumnRenamed("src_file", "table_name"), "table_name", "left_semi"
-    ).select(*EVENT_COLUMNS, F.col("table_name").alias("src_file"))
-    history = state["history"]
-    removed = history.join(fresh_tables, "src_file", "left_semi")
-    new_history = history.join(fresh_tables, "src_file", "left_anti").unionByName(new_rows)
-
-    template_before = has_template(history)
-    template_after = has_template(new_history)
-    fresh_item_files = fresh.where(F.col("folder") == parse.ITEM_FOLDER).select("file_name")
-    new_items = landed.items.join(broadcast_if_small(fresh_item_files), "file_name", "left_semi").select(
-        *ITEM_TABLE_COLUMNS
+    names = broadcast_if_small(fresh.select("folder", "file_name"))
+    landed = stage_landing(spark, data_dir, only=names)
+
+    # Tables that fresh files load into, or loaded into when they were last applied.
+    delivered = landed.reloaded_tables()
+    before = (
+        applied.join(names, ["folder", "file_name"], "left_semi")
+        .where(F.col("accepted") & (F.col("folder") == parse.CUSTOMER_FOLDER) & F.col("table_name").isNotNull())
+        .select(F.col("table_name").alias("src_file"))
+    )
+    returned = broadcast_if_small(before.join(delivered, "src_file", "left_anti").distinct())
+    changed = broadcast_if_small(delivered.union(before).distinct())
+    new_rows = landed.events.select(*EVENT_COLUMNS, F.col("table_name").alias("src_file")).unionByName(
+        event_log(spark, data_dir).join(returned, "src_file", "left_semi").select(*EVENT_COLUMNS, "src_file")
     )
-    items = state["items"].unionByName(new_items)
+    history = state["history"]
+    removed = history.join(changed, "src_file", "left_semi")
+    new_history = history.join(changed, "src_file", "left_anti").unionByName(new_rows)
+
+    item_files = names.where(F.col("folder") == parse.ITEM_FOLDER).select(F.col("file_name").alias("item_file"))
+    old_items = state["items"].join(item_files, "item_file", "left_semi")
+    new_items = landed.items.select(*ITEM_TABLE_COLUMNS, F.col("file_name").alias("item_file"))
+    items = state["items"].join(item_files, "item_file", "left_anti").unionByName(new_items)
+    catalog = items.select(*ITEM_TABLE_COLUMNS)
 
-    if template_before != template_after:
+    if has_template(history) != has_template(new_history):
         first = keep_first(merge_tables(new_history))
-        warehouse = enrich(first, items).select(*WAREHOUSE_COLUMNS)
+        warehouse = enrich(first, catalog).select(*WAREHOUSE_COLUMNS)
     else:
         in_merge = F.col("src_file").like(MERGE_PATTERN)
         touched = (
@@ -243,21 +264,20 @@ def upsert_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(new_rows.where(in_merge).select(*EVENT_KEY))
             .distinct()
         )
-        merged_new = merge_tables(new_history)
-        recomputed = keep_first(_key_semi(merged_new, touched, "left_semi"))
+        recomputed = keep_first(_key_semi(merge_tables(new_history), touched, "left_semi"))
         first = _key_semi(state["first"], touched, "left_anti").unionByName(recomputed)
 
-        new_products = new_items.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-        stale = _key_semi(state["warehouse"], touched, "left_anti")
-        kept = stale.join(new_products, "product_id", "left_anti")
-        redo_keys = _key_semi(first, touched, "left_semi").unionByName(
-            _key_semi(first, touched, "left_anti").join(new_products, "product_id", "left_semi")
+        products = new_items.select("product_id").union(old_items.select("product_id")).where("product_id is not null").distinct()
+        kept = _key_semi(state["warehouse"], touched, "left_anti").join(products, "product_id", "left_anti")
+        redo = recomputed.unionByName(
+            _key_semi(state["first"], touched, "left_anti").join(products, "product_id", "left_semi")
         )
-        warehouse = kept.unionByName(enrich(redo_keys, items).select(*WAREHOUSE_COLUMNS))
+        warehouse = kept.unionByName(enrich(redo, catalog).select(*WAREHOUSE_COLUMNS))
 
-    applied = state["applied"].unionByName(fresh_names)
+    statuses = fresh.join(landed.files.select("folder", "file_name", "table_name", "accepted"), ["folder", "file_name"])
+    ledger = applied.join(names, ["folder", "file_name"], "left_anti").unionByName(statuses)
     path = store.write_group(
         UPSERT_STATE,
-        {"history": new_history, "first": first, "items": items, "warehouse": warehouse, "applied": applied},
+        {"history": new_history, "first": first, "items": items, "warehouse": warehouse, "applied": ledger},
     )
     return _state(store, path)["warehouse"]

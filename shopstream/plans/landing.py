@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.plans.warehouse import table_store
-from shopstream.schemas import LANDED_SCHEMA
+from shopstream.schemas import ITEM_TABLE_COLUMNS, LANDED_SCHEMA
 from shopstream.session import prepare
 from shopstream.sources import landing as parse
 from shopstream.sources.tables import landing_lines
@@ -20,6 +20,17 @@ QUARANTINE_TABLE = "quarantine"
 CHECKED_TABLE = "landing_checked"
 LOADED_EVENTS_TABLE = "landed_events"
 ITEM_TABLE = "item"
+TYPED_EVENTS_TABLE = "customer_lines"
+TYPED_ITEMS_TABLE = "item_lines"
+REJECTED_EVENTS_TABLE = "rejected_customer_files"
+REJECTED_ITEMS_TABLE = "rejected_item_files"
+#: Lines of one landing file that go to one stored file.
+_FILE_ROWS = 2_000_000
+
+
+def by_table(rows: DataFrame) -> DataFrame:
+    """Bring the rows of a table together, so that it is stored in few files; large tables in several."""
+    return rows.repartition("table_name", F.floor(F.col("line_no") / _FILE_ROWS))
 
 
 def validate_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,16 +66,26 @@ def table_names_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every valid customer file into typed event rows, one table per file.
 
-    The loaded tables are stored together, partitioned by ``table_name``, so
-    each file's table can be read (and replaced) on its own.
+    Returns the rows of this delivery.  The tables are stored partitioned by
+    ``table_name``: a load replaces the tables it delivers and leaves those of
+    earlier loads (``loaded_customer_tables`` reads them all).  Rejected files
+    are listed in a table of their own, with their first bad line.
     """
     prepare(spark)
-    rows = parse.load_customer_rows(landing_lines(spark, data_dir))
     store = table_store(spark, data_dir)
-    store.write(LOADED_EVENTS_TABLE, rows, partition_by=["table_name"])
+    lines = landing_lines(spark, data_dir)
+    typed = store.replace(TYPED_EVENTS_TABLE, parse.typed_lines(lines, parse.CUSTOMER_FOLDER))
+    store.write(REJECTED_EVENTS_TABLE, parse.file_status(typed).where("not accepted"))
+    store.write(LOADED_EVENTS_TABLE, by_table(parse.named_rows(typed, lines)), partition_by=["table_name"])
     return store.read(LOADED_EVENTS_TABLE, LANDED_SCHEMA).select(*LANDED_SCHEMA.names)
 
 
+def loaded_customer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All customer tables loaded so far, each as its latest delivery left it."""
+    store = table_store(prepare(spark), data_dir)
+    return store.read_partitions(LOADED_EVENTS_TABLE, "table_name", LANDED_SCHEMA).select(*LANDED_SCHEMA.names)
+
+
 def load_customer_files_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load customer files as the first loader did: untyped text limited to 255 characters."""
     prepare(spark)
@@ -72,10 +93,12 @@ def load_customer_files_bounded(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def load_item_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the item table with the rows of every valid item file."""
+    """Replace the item table with the rows of every valid item file, and list the rejected files."""
     prepare(spark)
-    rows = parse.load_item_rows(landing_lines(spark, data_dir))
-    return table_store(spark, data_dir).replace(ITEM_TABLE, rows)
+    store = table_store(spark, data_dir)
+    typed = store.replace(TYPED_ITEMS_TABLE, parse.typed_lines(landing_lines(spark, data_dir), parse.ITEM_FOLDER))
+    store.write(REJECTED_ITEMS_TABLE, parse.file_status(typed).where("not accepted"))
+    return store.replace(ITEM_TABLE, parse.accepted_lines(typed, parse.ITEM_FOLDER).select("file_name", "line_no", *ITEM_TABLE_COLUMNS))
 
 
 def load_file_by_position(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,6 @@ from shopstream.operators.dedup import collapse_bursts, keep_first
 from shopstream.operators.enrich import enrich, enrich_one_item
 from shopstream.operators.merge import empty_like, has_template, matching_tables, merge_tables, template_table
 from shopstream.schemas import (
-    HISTORY_SCHEMA,
     MERGE_PATTERN,
     TEMPLATE_PATTERN,
     WAREHOUSE_COLUMNS,
@@ -144,7 +143,3 @@ def partition_warehouse_by_month(spark: SparkSession, data_dir: str) -> DataFram
     schema = StructType([*WAREHOUSE_SCHEMA.fields, StructField("month", TimestampType())])
     return spark.read.schema(schema).parquet(path).select(*WAREHOUSE_COLUMNS, "month")
 
-
-def empty_history(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], HISTORY_SCHEMA)
-

@@ -293,6 +293,20 @@ def landing_files(lines: DataFrame, checked: DataFrame) -> DataFrame:
     return file_status(checked).join(names, ["folder", "file_name"], "left")
 
 
+def typed_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """Lines of one folder as typed columns, with the reason why a line is bad.
+
+    One pass over the text; statuses and rows can be taken from the stored result.
+    """
+    values = event_values() if folder == CUSTOMER_FOLDER else item_values()
+    return check_lines(lines.where(F.col("folder") == folder)).select("folder", "file_name", "line_no", "reason", *values)
+
+
+def named_rows(typed: DataFrame, lines: DataFrame) -> DataFrame:
+    """Event rows of the accepted files among typed customer lines, with their table's name."""
+    return with_table_names(accepted_lines(typed, CUSTOMER_FOLDER), lines).select("table_name", "file_name", "line_no", *EVENT_COLUMNS)
+
+
 def load_customer_rows(lines: DataFrame, *, bounded: bool = False) -> DataFrame:
     """Typed event rows of every accepted customer file, with its table name.
 

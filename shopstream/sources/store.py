@@ -15,7 +15,6 @@ works on any storage Spark can write to.
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Callable
 
@@ -42,11 +41,6 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    return _children(spark, path)
-
-
 def _children(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
@@ -95,14 +89,28 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
+    def read_partitions(self, name: str, column: str, schema: StructType) -> DataFrame:
+        """Each partition of ``column`` as the newest committed version that wrote it left it."""
+        table_dir, seen, found = self.table_dir(name), set(), self.spark.createDataFrame([], schema)
+        for version in reversed(_children(self.spark, table_dir)):
+            if not _exists(self.spark, f"{table_dir}/{version}/_SUCCESS"):
+                continue
+            parts = [p for p in _children(self.spark, f"{table_dir}/{version}") if p.startswith(f"{column}=") and p not in seen]
+            if parts:
+                seen.update(parts)
+                reader = self.spark.read.schema(schema).option("basePath", f"{table_dir}/{version}")
+                found = found.unionByName(reader.parquet(*[f"{table_dir}/{version}/{p}" for p in parts]))
+        return found
+
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         if self.exists(name):
             return self.read(name, schema)
         return self.spark.createDataFrame([], schema)
 
     def new_version_path(self, name: str) -> str:
-        stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-        return f"{self.table_dir(name)}/{_VERSION_PREFIX}{stamp}-{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
+        """A folder that sorts after all versions there are, whatever the clock says."""
+        numbers = [int(v.split("-")[1]) for v in _children(self.spark, self.table_dir(name)) if v.startswith(_VERSION_PREFIX)]
+        return f"{self.table_dir(name)}/{_VERSION_PREFIX}{max(numbers, default=0) + 1:012d}-{uuid.uuid4().hex[:8]}"
 
     def write_group(self, name: str, tables: dict[str, DataFrame],
                     partition_by: dict[str, list[str]] | None = None,

@@ -91,10 +91,13 @@ def batch_sink(store: TableStore, prefix: str,
     return write
 
 
-def read_batches(store: TableStore, prefix: str, schema: StructType, member: str | None = None) -> DataFrame:
-    """All committed batch tables ``<prefix>*`` as one DataFrame (empty when none)."""
+def read_batches(store: TableStore, prefix: str, schema: StructType, member: str | None = None,
+                 before: int | None = None) -> DataFrame:
+    """All committed batch tables ``<prefix>*`` (those ahead of batch ``before``) as one DataFrame."""
     paths = []
     for name in store.tables(prefix):
+        if before is not None and int(name.removeprefix(prefix)) >= before:
+            continue
         if member is None:
             path = store.current_version(name)
         else:

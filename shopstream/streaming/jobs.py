@@ -132,7 +132,8 @@ def stream_dedup_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The stream keeps a count per distinct ``(key, time)`` in the state store and
     logs the changes; bursts are then cut over the distinct times, so a late
-    row that extends or splits a burst is reflected in the result.
+    row that extends or splits a burst is reflected in the result.  Of the rows
+    without a time each key keeps one, since their place in a burst is unknown.
     """
     store, checkpoint = _places(spark, data_dir, "dedup_bursts")
     counted = _events(spark, data_dir).groupBy(*EVENT_KEY, "event_time").agg(
@@ -141,24 +142,30 @@ def stream_dedup_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     run_available(counted, checkpoint, "update", batch_sink(store, "batch-"))
     changes = read_batches(store, "batch-", with_batch_id(counted.schema))
     latest = changes.groupBy(*EVENT_KEY, "event_time").agg(F.max("_copies").alias("_copies"))
-    return collapse_counted(latest).select(*EVENT_COLUMNS)
+    return collapse_counted(latest, keep_null_time=True).select(*EVENT_COLUMNS)
 
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest landing files as they arrive, each validated before its rows become visible.
 
-    Each micro-batch holds whole landing files.  Accepted customer files add
-    their typed rows, rejected files go to quarantine, and both are committed
-    together with the file ledger.  The history is the loaded tables with every
-    table that an accepted file reloads replaced by the rows of its latest
-    delivery.
+    A file's lines may arrive in several parts: with each part, the file is
+    validated again over all of its lines received so far, and its rows and
+    status replace the earlier ones.  Accepted customer files add their typed
+    rows, rejected files go to quarantine, and both are committed together with
+    the file ledger.  The history is the loaded tables with every table that an
+    accepted file reloads replaced by that file's rows.
     """
     prepare(spark)
     store, checkpoint = _places(spark, data_dir, "landing_ingest")
     lines = file_stream(spark, table_path(data_dir, "landing_lines"), spark.createDataFrame([], _LANDING_SCHEMA).schema)
 
-    def ingest(batch: DataFrame, batch_id: int) -> None:
+    def ingest(arrived: DataFrame, batch_id: int) -> None:
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
+        # A repeated run of a batch must not see its own first attempt.
+        received = read_batches(store, "batch-", arrived.schema, member="checked", before=batch_id)
+        touched = broadcast_if_small(arrived.select("folder", "file_name").distinct())
+        earlier = received.join(touched, ["folder", "file_name"], "left_semi")
+        batch = arrived.unionByName(earlier.select(*arrived.columns)).dropDuplicates(["folder", "file_name", "line_no"])
 
         def derive(path: str) -> dict[str, DataFrame]:
             checked = spark.read.parquet(f"{path}/checked")
@@ -181,8 +188,9 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
                                   "first_bad_line bigint, accepted boolean, table_name string, batch_id bigint").schema,
         member="files",
     )
+    current = files.groupBy("folder", "file_name").agg(F.max_by(F.struct(*files.columns), "batch_id").alias("file")).select("file.*")
     latest = (
-        files.where(F.col("accepted") & (F.col("folder") == parse.CUSTOMER_FOLDER) & F.col("table_name").isNotNull())
+        current.where(F.col("accepted") & (F.col("folder") == parse.CUSTOMER_FOLDER) & F.col("table_name").isNotNull())
         .groupBy("table_name").agg(F.max("batch_id").alias("batch_id"))
     )
     latest = broadcast_if_small(latest)

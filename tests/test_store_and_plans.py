@@ -11,7 +11,7 @@ def test_only_committed_versions_are_read(spark, scratch):
     store = TableStore(spark, scratch)
     store.replace("t", spark.range(3))
     # A version folder without its commit marker, as a stopped job leaves it.
-    os.makedirs(os.path.join(scratch, "t", "v-99990101T000000-000000000-deadbeef"))
+    os.makedirs(os.path.join(scratch, "t", "v-000000000007-deadbeef"))
     assert store.read("t").count() == 3
     store.replace("t", spark.range(5))
     assert store.read("t").count() == 5
