@@ -99,7 +99,7 @@ def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame:
     """A handful of warehouse rows of the report columns, for a quick look.
 
-    ``limit`` stops the scan as soon as enough rows are produced; which rows
-    come back is not defined.
+    Which rows come back is not defined.  Repeated events are removed from the
+    whole history first.
     """
     return warehouse(spark, data_dir).select(*REPORT_COLUMNS).limit(n)

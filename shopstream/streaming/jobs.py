@@ -117,8 +117,8 @@ def stream_dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live table of the earliest event of each key, corrected when an earlier repeat arrives late.
 
     The streaming aggregation keeps each key's earliest time in the state
-    store and emits a key only when its earliest time changes; the emitted
-    changes form an append-only log whose per-key minimum is the table.
+    store and emits every key that a batch touches; these rows form an
+    append-only log whose per-key minimum is the table.
     """
     store, checkpoint = _places(spark, data_dir, "dedup_keep_first")
     firsts = _events(spark, data_dir).groupBy(*EVENT_KEY).agg(F.min("event_time").alias("event_time"))
