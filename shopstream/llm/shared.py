@@ -57,4 +57,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_rows: i
     )
     share = min(1.0, most_rows / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    return docs.join(chosen, "doc_id").withColumnRenamed("learned_label", label)
+    # The chosen ids are as few as the sample, so the texts need not be shuffled for them.
+    return docs.join(F.broadcast(chosen), "doc_id").withColumnRenamed("learned_label", label)
