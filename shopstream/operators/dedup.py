@@ -23,14 +23,16 @@ all rows of a key into one task:
   second can only reach back into the previous bucket, so each bucket receives
   one carried-in row (the last time of the bucket before) and is processed on
   its own; a hot key is spread over all the seconds it is active in;
-* running positions use two-level prefix sums: within a bucket, then over the
-  per-bucket totals of a key, which grow with the time span, not with the
-  number of events.
+* running positions are summed in three levels: within a second, over the
+  seconds of a day and over the days of a key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.columns import MICROS_PER_SECOND, floor_to_multiple
@@ -40,6 +42,10 @@ from shopstream.schemas import EVENT_KEY, TIME
 DEFAULT_GAP_MICROS = MICROS_PER_SECOND
 # Copies of one row expanded per task when numbering repeats.
 _EXPAND_CHUNK = 100_000
+# Buckets that are placed together before the days of a key are: a day of seconds.
+_DAY_BUCKETS = 86_400
+# Rows among which a few distinct keys are looked for before all rows are.
+_FIRST_ROWS = 10_000
 
 
 def keep_first(events: DataFrame, key: list[str] = EVENT_KEY, time: str = TIME) -> DataFrame:
@@ -52,6 +58,21 @@ def keep_first(events: DataFrame, key: list[str] = EVENT_KEY, time: str = TIME)
     return events.groupBy(*key).agg(F.min(time).alias(time)).select(time, *key)
 
 
+def some_keys(events: DataFrame, n: int, key: list[str] = EVENT_KEY) -> list[Row]:
+    """Any ``n`` distinct keys, or all if there are fewer.
+
+    The first rows nearly always have enough; only otherwise are all rows read.
+    """
+    few = events.select(*key).limit(_FIRST_ROWS).distinct().limit(n).collect()
+    return few if len(few) == n else events.select(*key).distinct().limit(n).collect()
+
+
+def of_keys(events: DataFrame, keys: list[Row], key: list[str] = EVENT_KEY) -> DataFrame:
+    """Events with one of a few keys, as a filter that the Parquet scan can apply."""
+    matches = [reduce(and_, [F.col(c).eqNullSafe(F.lit(k[c])) for c in key]) for k in keys]
+    return events.where(reduce(or_, matches, F.lit(False)))
+
+
 def _counted(events: DataFrame, key: list[str], time: str) -> DataFrame:
     """``(key, time, copies)``: identical rows counted once, combined map-side."""
     return events.groupBy(*key, time).agg(F.count(F.lit(1)).alias("_copies"))
@@ -100,6 +121,23 @@ def collapse_bursts(events: DataFrame, key: list[str] = EVENT_KEY, time: str = T
     return collapse_counted(_counted(events, key, time), key, time, gap_micros)
 
 
+def rule_counts(events: DataFrame, by: str, key: list[str] = EVENT_KEY, time: str = TIME,
+                gap_micros: int = DEFAULT_GAP_MICROS) -> DataFrame:
+    """Per value of the key column ``by``: all rows, and the rows that each of the two rules keeps.
+
+    Columns ``merged_rows``, ``burst_rows`` and ``first_rows``.  All come from one
+    count of identical rows, so the events are read and shuffled once.
+    """
+    counted = _counted(events, key, time)
+    none = F.lit(0).cast("bigint")
+    keys = counted.groupBy(*key).agg(F.sum("_copies").alias("merged_rows"))
+    bursts = collapse_counted(counted, key, time, gap_micros)
+    parts = keys.select(by, "merged_rows", none.alias("burst_rows"), F.lit(1).alias("first_rows")).unionByName(
+        bursts.select(by, none.alias("merged_rows"), F.lit(1).alias("burst_rows"), none.alias("first_rows"))
+    )
+    return parts.groupBy(by).agg(*[F.sum(c).alias(c) for c in ("merged_rows", "burst_rows", "first_rows")])
+
+
 def collapse_counted(counted: DataFrame, key: list[str] = EVENT_KEY, time: str = TIME,
                      gap_micros: int = DEFAULT_GAP_MICROS, keep_null_time: bool = False) -> DataFrame:
     """``collapse_bursts`` over rows already counted as ``(key, time, _copies)``.
@@ -127,20 +165,60 @@ def collapse_counted(counted: DataFrame, key: list[str] = EVENT_KEY, time: str =
     return starts.unionByName(_null_time_keep(buckets, key, time, keep_null_time))
 
 
-def _expand_copies(rows: DataFrame, start: str, copies: str) -> DataFrame:
-    """Turn a row carrying ``copies`` into that many rows numbered ``start, start+1, ...``.
+def _placed(items: DataFrame, group: list[str], order: str, gap: int) -> DataFrame:
+    """Place every item in its group: what comes before it, seen from the group alone.
+
+    An item stands for one or more rows: ``_first`` and ``_last`` time, number
+    of ``_rows``, and ``_inside``, the bursts that start after its first row.
+    Adds ``_prev`` (last time of the item before), ``_rows_before`` and
+    ``_starts``, the bursts that start in the group up to the item's first row.
+    The group's own first row is left to the level above.
+    """
+    ordered = Window.partitionBy(*group).orderBy(F.asc_nulls_last(order))
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        items.withColumn("_prev", F.lag("_last").over(ordered))
+        .withColumn("_start", F.coalesce((F.col("_first") - F.col("_prev") > gap).cast("int"), F.lit(0)))
+        .withColumn("_rows_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+        .withColumn("_starts", F.col("_start") + F.coalesce(F.sum(F.col("_inside") + F.col("_start")).over(before), F.lit(0)))
+    )
+
+
+def _summed(placed: DataFrame, group: list[str]) -> DataFrame:
+    """Each group of placed items as one item of the level above."""
+    return placed.groupBy(*group).agg(
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
+        F.sum("_rows").alias("_rows"),
+        F.sum(F.col("_inside") + F.col("_start")).alias("_inside"),
+    )
+
+
+def _placed_above(items: DataFrame, groups: DataFrame, group: list[str]) -> DataFrame:
+    """Placed items, moved on by the place of their group in the level above."""
+    i, g = items.alias("i"), groups.select(*group, "_prev", "_rows_before", "_starts").alias("g")
+    moved = {
+        "_prev": F.coalesce("i._prev", "g._prev"),
+        "_rows_before": F.col("i._rows_before") + F.col("g._rows_before"),
+        "_starts": F.col("i._starts") + F.col("g._starts"),
+    }
+    joined = i.join(g, null_safe_condition(i, g, group))
+    return joined.select(*[moved.get(c, F.col(f"i.{c}")).alias(c) for c in items.columns])
+
+
+def _numbered(rows: DataFrame, start: str, copies: str) -> DataFrame:
+    """Turn a row carrying ``copies`` into that many rows numbered ``rn = start, start+1, ...``.
 
-    Rows are cut into chunks of at most ``_EXPAND_CHUNK`` numbers and the chunk
-    descriptors are rebalanced over tasks before they are expanded, so a group
-    of copies holding a big share of the data is numbered by many tasks.
+    Rows are cut into chunks of at most ``_EXPAND_CHUNK`` numbers, which are dealt
+    out evenly before they are expanded, so that a group of copies holding a big
+    share of the data is numbered by many tasks.
     """
-    chunk = F.lit(_EXPAND_CHUNK)
-    n_chunks = F.expr(f"({copies} + {_EXPAND_CHUNK - 1}) div {_EXPAND_CHUNK}")
-    spread = rows.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), n_chunks - 1)))
-    spread = spread.hint("rebalance")
-    low = F.col(start) + F.col("_chunk") * chunk
-    high = F.least(F.col(start) + F.col(copies) - 1, low + chunk - 1)
-    return spread.withColumn("rn", F.explode(F.sequence(low, high))).drop("_chunk", start, copies)
+    last = F.col(start) + F.col(copies) - 1
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = rows.withColumn("_low", F.explode(F.sequence(F.col(start), last, F.lit(_EXPAND_CHUNK).cast("bigint"))))
+    dealt = chunks.repartition(tasks)
+    high = F.least(last, F.col("_low") + _EXPAND_CHUNK - 1)
+    return dealt.withColumn("rn", F.explode(F.sequence("_low", high))).drop("_low", start, copies)
 
 
 def burst_ids(events: DataFrame, key: list[str] = EVENT_KEY, time: str = TIME,
@@ -155,97 +233,50 @@ def burst_ids(events: DataFrame, key: list[str] = EVENT_KEY, time: str = TIME,
     * ``burst``: running sum of ``new_burst``, equal times (NULLs too) counted together;
     * ``rn``: the row's 1-based position; identical rows take their positions in any order.
 
-    NULL-time rows form the key's last bucket, after every timed bucket.
+    Rows are placed within their second, seconds within their day and days
+    within the key, so no task holds more of a key than a day's seconds or its
+    days.  NULL times form the last second and day of a key.
     """
-    gap = gap_micros
-    rows = _bucketed(_counted(events, key, time), key, time, gap)
-
-    in_bucket = Window.partitionBy(*key, "_b").orderBy("_us")
-    before = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = (
-        rows.withColumn("_prev_in", F.lag("_us").over(in_bucket))
-        .withColumn("_start_in", F.coalesce((F.col("_us") - F.col("_prev_in") > gap).cast("int"), F.lit(0)))
-        .withColumn("_rows_in", F.coalesce(F.sum("_copies").over(before), F.lit(0)))
-        .withColumn("_starts_in", F.sum("_start_in").over(upto))
+    seconds, days = [*key, "_day", "_b"], [*key, "_day"]
+    rows = _bucketed(_counted(events, key, time), key, time, gap_micros).select(
+        *key, "_b", floor_to_multiple(F.col("_b"), _DAY_BUCKETS * gap_micros).alias("_day"), "_us",
+        F.col("_us").alias("_first"), F.col("_us").alias("_last"), F.col("_copies").alias("_rows"), F.lit(0).alias("_inside"),
     )
+    rows = _placed(rows, seconds, "_us", gap_micros)
+    in_day = _placed(_summed(rows, seconds), days, "_b", gap_micros)
+    in_key = _placed(_summed(in_day, days), key, "_day", gap_micros)
+    r = _placed_above(rows, _placed_above(in_day, in_key, days), seconds)
 
-    per_key = Window.partitionBy(*key).orderBy(F.asc_nulls_last("_b"))
-    key_before = per_key.rowsBetween(Window.unboundedPreceding, -1)
-    first_start = (
-        F.when(F.col("_prev_last").isNull(), 1)
-        .when(F.col("_b").isNull(), 0)
-        .otherwise((F.col("_first_b") - F.col("_prev_last") > gap).cast("int"))
-    )
-    buckets = (
-        rows.groupBy(*key, "_b").agg(
-            F.sum("_copies").alias("_rows_b"),
-            F.min("_us").alias("_first_b"),
-            F.max("_us").alias("_last_b"),
-            F.sum("_start_in").alias("_within_b"),
-        )
-        .withColumn("_prev_last", F.lag("_last_b").over(per_key))
-        .withColumn("_first_start", first_start)
-        .withColumn("_starts_b", F.col("_within_b") + F.col("_first_start"))
-        .withColumn("_rows_off", F.coalesce(F.sum("_rows_b").over(key_before), F.lit(0)))
-        .withColumn("_starts_off", F.coalesce(F.sum("_starts_b").over(key_before), F.lit(0)))
-    )
-
-    r = rows.alias("r")
-    b = buckets.alias("b")
-    joined = r.join(b, null_safe_condition(r, b, [*key, "_b"]), "inner")
-    timed = F.col("r._us").isNotNull()
-    first_in_bucket = F.col("r._prev_in").isNull()
-    prev_us = F.coalesce(F.col("r._prev_in"), F.col("b._prev_last"))
-    first_flag = F.when(first_in_bucket, F.col("b._first_start")).otherwise(F.col("r._start_in"))
-    copies = F.col("r._copies")
+    us, prev, copies = F.col("_us"), F.col("_prev"), F.col("_rows")
     # Every NULL-time copy after the first starts a burst of its own, and all
     # of them tie, so each carries the burst count through the last of them.
-    burst = (
-        F.col("b._starts_off") + F.col("b._first_start") + F.col("r._starts_in")
-        + F.when(timed, 0).otherwise(copies - 1)
-    )
-    first_rn = F.col("b._rows_off") + F.col("r._rows_in") + 1
+    burst = 1 + F.col("_starts") + F.when(us.isNull(), copies - 1).otherwise(0)
     # Each distinct (key, time) yields its first row, then one segment for the
     # remaining copies: a timed copy follows its own time (gap 0, no new
     # burst); a NULL-time copy has no previous time and starts a burst.
-    segment = F.struct
-    first = segment(
+    first = F.struct(
         F.lit(1).cast("bigint").alias("n"),
-        first_rn.cast("bigint").alias("rn"),
-        F.timestamp_micros(prev_us).alias("prev_time"),
-        (F.col("r._us") - prev_us).alias("gap_us"),
-        first_flag.cast("int").alias("new_burst"),
+        (F.col("_rows_before") + 1).cast("bigint").alias("rn"),
+        prev.alias("prev"),
+        F.when(prev.isNull(), 1).otherwise(F.col("_new")).cast("int").alias("new_burst"),
     )
-    others = segment(
+    others = F.struct(
         (copies - 1).cast("bigint").alias("n"),
-        (first_rn + 1).cast("bigint").alias("rn"),
-        F.when(timed, F.timestamp_micros(F.col("r._us"))).alias("prev_time"),
-        F.when(timed, F.lit(0).cast("bigint")).alias("gap_us"),
-        F.when(timed, 0).otherwise(1).cast("int").alias("new_burst"),
+        (F.col("_rows_before") + 2).cast("bigint").alias("rn"),
+        us.alias("prev"),
+        us.isNull().cast("int").alias("new_burst"),
     )
-    segments = joined.select(
-        *[F.col(f"r.{c}").alias(c) for c in key],
-        F.timestamp_micros(F.col("r._us")).alias(time),
-        burst.cast("bigint").alias("burst"),
+    segments = r.withColumn("_new", F.coalesce((us - prev > gap_micros).cast("int"), F.lit(0))).select(
+        F.timestamp_micros(us).alias(time), *key, "_us", burst.cast("bigint").alias("burst"),
         F.explode(F.when(copies > 1, F.array(first, others)).otherwise(F.array(first))).alias("_s"),
     )
     flat = segments.select(
-        time, *key, "burst",
-        F.col("_s.n").alias("_n"),
-        F.col("_s.rn").alias("_from"),
-        F.col("_s.prev_time").alias("prev_time"),
-        F.col("_s.gap_us").alias("gap_us"),
+        time, *key,
+        F.timestamp_micros("_s.prev").alias("prev_time"),
+        (us - F.col("_s.prev")).alias("gap_us"),
         F.col("_s.new_burst").alias("new_burst"),
+        "burst",
+        F.col("_s.rn").alias("_from"),
+        F.col("_s.n").alias("_n"),
     )
-    # Ordinary rows are numbered where they are; only groups of copies larger
-    # than a chunk are cut and rebalanced before they are numbered.
-    small = flat.where(F.col("_n") <= _EXPAND_CHUNK)
-    in_place = small.withColumn(
-        "rn", F.explode(F.sequence(F.col("_from"), F.col("_from") + F.col("_n") - 1))
-    ).drop("_from", "_n")
-    large = _expand_copies(flat.where(F.col("_n") > _EXPAND_CHUNK), "_from", "_n")
-    expanded = in_place.unionByName(large)
-    return expanded.select(
-        time, *key, "prev_time", "gap_us", "new_burst", "burst", F.col("rn").cast("int").alias("rn")
-    )
+    return _numbered(flat, "_from", "_n").withColumn("rn", F.col("rn").cast("int"))

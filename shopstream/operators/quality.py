@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.columns import timestamp_from_hhmm
-from shopstream.operators.dedup import collapse_bursts, keep_first
+from shopstream.operators.dedup import collapse_bursts, keep_first, rule_counts
 from shopstream.schemas import EVENT_COLUMNS, EVENT_KEY, ITEM_TABLE_COLUMNS
 
 _MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
@@ -70,20 +70,7 @@ def duplicate_rate_by_file(history: DataFrame) -> DataFrame:
 
 def burst_summary(merged: DataFrame) -> DataFrame:
     """Per event type: merged rows, rows kept by burst collapsing, rows kept by keep-first."""
-    def counted(df: DataFrame, name: str) -> DataFrame:
-        zero = [F.lit(0).cast("bigint").alias(c) for c in ("merged_rows", "burst_rows", "first_rows") if c != name]
-        return df.groupBy("event_type").agg(F.count(F.lit(1)).alias(name)).select("event_type", name, *zero)
-
-    parts = (
-        counted(merged, "merged_rows")
-        .unionByName(counted(collapse_bursts(merged), "burst_rows"))
-        .unionByName(counted(keep_first(merged), "first_rows"))
-    )
-    return parts.groupBy("event_type").agg(
-        F.sum("merged_rows").alias("merged_rows"),
-        F.sum("burst_rows").alias("burst_rows"),
-        F.sum("first_rows").alias("first_rows"),
-    )
+    return rule_counts(merged, "event_type")
 
 
 def dedup_rule_difference(merged: DataFrame) -> DataFrame:

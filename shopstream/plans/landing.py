@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from shopstream.operators.joins import broadcast_if_small
+from shopstream.operators.merge import empty_like, has_template, table_list
 from shopstream.plans.warehouse import table_store
-from shopstream.schemas import ITEM_TABLE_COLUMNS, LANDED_SCHEMA
+from shopstream.schemas import EVENT_COLUMNS, EVENT_SCHEMA, ITEM_TABLE_COLUMNS, LANDED_SCHEMA, MERGE_PATTERN
 from shopstream.session import prepare
 from shopstream.sources import landing as parse
-from shopstream.sources.tables import landing_lines
+from shopstream.sources.tables import event_log, landing_lines
 
 QUARANTINE_TABLE = "quarantine"
 CHECKED_TABLE = "landing_checked"
@@ -22,6 +25,10 @@ LOADED_EVENTS_TABLE = "landed_events"
 ITEM_TABLE = "item"
 TYPED_EVENTS_TABLE = "customer_lines"
 TYPED_ITEMS_TABLE = "item_lines"
+MERGED_TABLES = "merged_tables"
+NEW_FILES = "new_event_files"
+NEW_LINES = "new_event_lines"
+UNFIT_TABLES = "unfit_event_tables"
 REJECTED_EVENTS_TABLE = "rejected_customer_files"
 REJECTED_ITEMS_TABLE = "rejected_item_files"
 #: Lines of one landing file that go to one stored file.
@@ -86,6 +93,37 @@ def loaded_customer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_partitions(LOADED_EVENTS_TABLE, "table_name", LANDED_SCHEMA).select(*LANDED_SCHEMA.names)
 
 
+def append_landed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append newly landed monthly tables to the merged event table by column position.
+
+    The merged table is stored with a partition for each monthly table.  A
+    delivery adds only tables that it lacks, in one committed write, so a rerun
+    adds nothing and a stop leaves no part of a table visible.  Tables whose
+    columns don't fit are listed in a table of their own.  Without a template
+    table in the history there is no merged table, and nothing is appended.
+    """
+    history, lines = event_log(prepare(spark), data_dir), landing_lines(spark, data_dir)
+    if not has_template(history):
+        return empty_like(history)
+    store = table_store(spark, data_dir)
+    schema = StructType([StructField("table_name", StringType()), *EVENT_SCHEMA.fields])
+    merged = lambda: store.read_partitions(MERGED_TABLES, "table_name", schema).select(*schema.names)
+    lacking = lambda tables: tables.join(broadcast_if_small(merged().select("table_name").distinct()), "table_name", "left_anti")
+
+    loaded = history.where(F.col("src_file").like(MERGE_PATTERN)).withColumnRenamed("src_file", "table_name")
+    if not lacking(table_list(loaded, "table_name")).isEmpty():
+        store.write(MERGED_TABLES, lacking(loaded).select(*schema.names), partition_by=["table_name"])
+
+    files = store.replace(NEW_FILES, lacking(parse.event_files(lines).where(F.col("table_name").like(MERGE_PATTERN))))
+    store.write(UNFIT_TABLES, files.where("not fits"))
+    if not files.where("fits").isEmpty():
+        typed = store.replace(NEW_LINES, parse.rows_of_files(lines, files.where("fits")))
+        rows = parse.accepted_lines(typed, parse.CUSTOMER_FOLDER)
+        if not rows.isEmpty():
+            store.write(MERGED_TABLES, by_table(rows).select(*schema.names), partition_by=["table_name"])
+    return merged().select(*EVENT_COLUMNS)
+
+
 def load_customer_files_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load customer files as the first loader did: untyped text limited to 255 characters."""
     prepare(spark)

@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators import aggregates as agg
-from shopstream.plans.warehouse import burst_warehouse, warehouse
+from shopstream.operators.dedup import keep_first, of_keys, some_keys
+from shopstream.operators.enrich import enrich
+from shopstream.plans.warehouse import burst_warehouse, merged, warehouse
 from shopstream.schemas import REPORT_COLUMNS
+from shopstream.sources.tables import item_catalog
 
 
 def event_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +102,9 @@ def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame:
     """A handful of warehouse rows of the report columns, for a quick look.
 
-    Which rows come back is not defined.  Repeated events are removed from the
-    whole history first.
+    Which rows come back is not defined.  Only the events of a few keys are
+    searched for repeats, so nothing but those is shuffled.
     """
-    return warehouse(spark, data_dir).select(*REPORT_COLUMNS).limit(n)
+    events = merged(spark, data_dir)
+    first = keep_first(of_keys(events, some_keys(events, n)))
+    return enrich(first, item_catalog(spark, data_dir)).select(*REPORT_COLUMNS).limit(n)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators import shoppers
+from shopstream.operators.segments import purchase_habits, segment
 from shopstream.plans.quality import heaviest_users
-from shopstream.plans.warehouse import deduplicated, merged
+from shopstream.plans.warehouse import deduplicated, merged, table_store
 from shopstream.session import prepare
 from shopstream.sources.tables import event_log
 
@@ -40,3 +41,9 @@ def also_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events with missing prices filled from the same product's last known price."""
     return shoppers.fill_prices(deduplicated(spark, data_dir))
+
+
+def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buying customers in four segments by recency, frequency and value of purchases, for targeted offers."""
+    store = table_store(spark, data_dir)
+    return segment(store.replace("purchase_habits", purchase_habits(deduplicated(spark, data_dir))))

@@ -114,10 +114,10 @@ def burst_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the event table with every history row enriched from the catalog."""
+    """Replace the stored event table with every history row enriched from the catalog."""
     prepare(spark)
     enriched = enrich(event_log(spark, data_dir), item_catalog(spark, data_dir))
-    return table_store(spark, data_dir).replace("events_enriched", enriched)
+    return table_store(spark, data_dir).replace(MERGED_TABLE, enriched)
 
 
 def enrich_one_item_per_product(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,9 @@ single huge file does not end up in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -352,6 +355,30 @@ def load_rows_by_position(lines: DataFrame) -> DataFrame:
     )
 
 
+def event_files(lines: DataFrame) -> DataFrame:
+    """Customer files with the table each loads into and whether its columns fit the event table by position.
+
+    Columns: folder, file_name, table_name, fits.  A file fits with six columns:
+    the typed event columns under their names and in table order, and as the
+    second any text column, which becomes the event type.  Only header lines are read.
+    """
+    headers = lines.where((F.col("folder") == CUSTOMER_FOLDER) & (F.col("line_no") == 1))
+    names = F.transform(raw_fields(F.col("line")), field_value)
+    second = F.try_element_at(names, F.lit(2))
+    typed = [F.coalesce(F.try_element_at(names, F.lit(i)) == c, F.lit(False)) for i, c in enumerate(EVENT_COLUMNS, 1) if c != "event_type"]
+    fits = reduce(and_, typed, (F.size(names) == len(EVENT_COLUMNS)) & ~F.coalesce(second.isin(*FIELD_TYPES), F.lit(False)))
+    named = with_table_names(headers.select("folder", "file_name", fits.alias("fits")), headers)
+    return named.select("folder", "file_name", "table_name", "fits")
+
+
+def rows_of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Typed lines of ``files`` (folder, file_name, table_name) whose second column is the event type, whatever its name."""
+    chosen = lines.join(broadcast_if_small(files.select("folder", "file_name", "table_name")), ["folder", "file_name"])
+    kind = field_value(_field_at(F.col("fields"), F.lit(2))).alias("event_type")
+    values = [kind if name == "event_type" else value for name, value in zip(EVENT_COLUMNS, event_values())]
+    return check_lines(chosen).select("folder", "file_name", "table_name", "line_no", "reason", *values)
+
+
 def rejected_files(lines: DataFrame) -> DataFrame:
     """Files with at least one bad line, with their first bad line."""
     return file_status(check_lines(lines)).where(~F.col("accepted"))

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from fixtures import event, golden_landing, history, ts
-from shopstream.operators.dedup import burst_ids, collapse_bursts, keep_first
+from shopstream.operators.dedup import burst_ids, collapse_bursts, keep_first, of_keys, rule_counts, some_keys
 from shopstream.operators.merge import merge_tables
 from shopstream.schemas import EVENT_COLUMNS
 from shopstream.sources import landing as parse
@@ -153,6 +153,26 @@ def test_burst_ids_against_brute_force(spark):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
+def test_rule_counts_equal_the_rows_each_rule_keeps(spark):
+    rows = random_rows(5)
+    df = spark.createDataFrame(rows, "event_time timestamp, event_type string, product_id int, "
+                                     "price decimal(10,2), user_id bigint, user_session string")
+    counts = rule_counts(df, "event_type")
+    got = {r.event_type: (r.merged_rows, r.burst_rows, r.first_rows) for r in counts.collect()}
+    kept = [[r[1] for r in part] for part in (rows, brute_bursts(rows), brute_keep_first(rows))]
+    assert got == {kind: tuple(part.count(kind) for part in kept) for kind in {r[1] for r in rows}}
+
+
+def test_a_few_keys_are_found_behind_many_copies(spark):
+    rows = [event("2022-10-01 10:00:00")] * 10_000 + [event("2022-10-01 11:00:00", user=None, price=None)] * 3
+    df = history(spark, rows).coalesce(1)
+    keys = some_keys(df, 2)
+    assert {k.user_id for k in keys} == {1, None}
+    assert len(some_keys(df, 5)) == 2 and some_keys(df.limit(0), 5) == []
+    assert of_keys(df, [k for k in keys if k.user_id is None]).count() == 3
+    assert of_keys(df, []).count() == 0
+
+
 def test_laws(spark):
     rows = random_rows(11)
     df = spark.createDataFrame(rows, "event_time timestamp, event_type string, product_id int, "

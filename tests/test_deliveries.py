@@ -74,3 +74,29 @@ def test_a_load_leaves_the_tables_of_earlier_loads(spark, scratch):
     loads.load_customer_files(spark, scratch)
     counts = dict(map(tuple, loads.loaded_customer_tables(spark, scratch).groupBy("table_name").count().collect()))
     assert counts == {"data_2022_oct": 2, "data_2022_nov": 3}
+
+
+def test_landed_tables_are_appended_once_and_by_position(spark, scratch):
+    shop = Shop(spark, scratch)
+    renamed = NOV.replace("event_type", "what_happened", 1)
+    swapped = JAN.replace("product_id,price", "price,product_id", 1).replace("1,2.50,", "2.50,1,").replace("1,,", ",1,").replace("3,7.00,", "7.00,3,")
+    shop.deliver({
+        OCTOBER: OCT,  # in the history already
+        ("customer", "data_2022_nov.csv"): renamed,
+        ("customer", "data_2023_jan.csv"): swapped,
+        ("customer", "data_2023_feb.csv"): NOV + "\nx",
+        ("customer", "other.csv"): NOV,
+    })
+    first = bag(loads.append_landed_tables(spark, scratch))
+    assert len(first) == 1 + 3 and sum("'cart'" in r for r in first) == 1
+    unfit = loads.table_store(spark, scratch).read(loads.UNFIT_TABLES).collect()
+    assert [r.table_name for r in unfit] == ["data_2023_jan"]
+    assert bag(loads.append_landed_tables(spark, scratch)) == first
+    shop.deliver({("customer", "data_2022_nov.csv"): OCT, ("customer", "data_2023_feb.csv"): JAN})
+    assert len(bag(loads.append_landed_tables(spark, scratch))) == len(first) + 3
+
+
+def test_nothing_is_appended_without_a_template(spark, scratch):
+    history(spark, [event("2022-10-02 10:00:00", src="data_2021_dec")]).write.parquet(f"{scratch}/event_log.parquet")
+    landing(spark, {OCTOBER: OCT}).write.parquet(f"{scratch}/landing_lines.parquet")
+    assert loads.append_landed_tables(spark, scratch).collect() == []

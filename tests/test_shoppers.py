@@ -2,10 +2,13 @@
 
 import datetime as dt
 import random
+import statistics
+from collections import defaultdict
 from decimal import Decimal
 
 from fixtures import event, history
 from shopstream.operators import shoppers
+from shopstream.operators.segments import MEASURES, purchase_habits, segment
 from shopstream.schemas import EVENT_COLUMNS
 
 SCHEMA = "event_time timestamp, event_type string, product_id int, price decimal(10,2), user_id bigint, user_session string"
@@ -64,3 +67,41 @@ def test_filled_prices_equal_a_direct_search(spark):
             source = min(((s, c) for s, c in mine if s == at), default=None)
         expected = (price, None) if source is None else (source[1], dt.datetime(2022, 10, 1) + dt.timedelta(hours=source[0]))
         assert found[user] == expected
+
+
+def test_purchase_habits(spark):
+    got = purchase_habits(events(spark, [
+        (0, "purchase", 1, Decimal("5.00"), 1, "a"), (30, "purchase", 1, Decimal("-2.00"), 1, "a"), (30, "purchase", 1, None, 2, None),
+        (100, "purchase", 2, Decimal("1.00"), 3, "b"), (200, "view", 2, None, 3, "b"), (None, "purchase", 2, None, 4, "b"), (1, "purchase", 2, None, None, "b"),
+    ]))
+    assert {tuple(r) for r in got.collect()} == {(1, 2, 2, Decimal("3.00")), (2, 2, 1, Decimal("0.00")), (3, 0, 1, Decimal("1.00"))}
+
+
+def test_segments_hold_the_customers_nearest_to_their_centre(spark):
+    rng = random.Random(3)
+    kinds = [(rng.randrange(120), rng.randrange(1, 9), Decimal(rng.randrange(-500, 90_000)) / 100) for _ in range(150)]
+    schema = "user_id bigint, recency_days int, frequency bigint, monetary decimal(20,2)"
+    rows = [(i, *kinds[i % len(kinds)]) for i in range(400)]
+    got = segment(spark.createDataFrame(rows, schema)).collect()
+    assert sorted(tuple(r)[:4] for r in got) == rows
+    scales = [(statistics.fmean(map(float, c)), statistics.pstdev(map(float, c))) for c in zip(*[r[1:] for r in rows])]
+    place = lambda r: [(float(r[m]) - mean) / spread for m, (mean, spread) in zip(MEASURES, scales)]
+    members = defaultdict(list)
+    for r in got:
+        members[r.segment].append(r)
+    assert sorted(members) == [1, 2, 3, 4]
+    spent = [statistics.fmean(float(r.monetary) for r in members[i]) for i in (1, 2, 3, 4)]
+    assert spent == sorted(spent, reverse=True)
+    centres = {i: [statistics.fmean(c) for c in zip(*map(place, rs))] for i, rs in members.items()}
+    distance = lambda r, i: sum((a - b) ** 2 for a, b in zip(place(r), centres[i]))
+    strays = sum(min(centres, key=lambda i: distance(r, i)) != r.segment for r in got)
+    assert strays <= 0.01 * len(got)
+    assert len({(tuple(r)[1:4], r.segment) for r in got}) == len({r[1:] for r in rows})
+
+
+def test_few_kinds_of_customers_are_a_segment_each(spark):
+    schema = "user_id bigint, recency_days int, frequency bigint, monetary decimal(20,2)"
+    for kinds in (0, 1, 3, 4, 5):
+        rows = [(i, 0, 1, Decimal(10 ** min(i, kinds - 1))) for i in range(40 if kinds else 0)]
+        got = segment(spark.createDataFrame(rows, schema)).collect()
+        assert len({r.segment for r in got}) == min(kinds, 4)
