@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm import logistic
+from shopstream.llm.near_duplicates import keep_one_per_group
 from shopstream.llm.shared import held_out, labelled_sample
 
 #: Labelled documents to learn from and entries in the lexicon, at most.
@@ -125,7 +126,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, harmless: Iterable[str]
     labels of both kinds the lexicon is empty and all texts score alike.
     """
     sample = labelled_sample(docs.select("doc_id", "text"), labels, "toxic", MOST_LABELLED)
-    lexicon, harmless = learn_lexicon(sample), tuple(harmless)
+    # Copies of one text would make its chance words look like signs of its label.
+    lexicon, harmless = learn_lexicon(keep_one_per_group(sample)), tuple(harmless)
 
     def scan(columns: list[str]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
