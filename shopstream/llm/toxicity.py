@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm import logistic
-from shopstream.llm.near_duplicates import keep_one_per_group
+from shopstream.llm.near_duplicates import near_duplicate_groups
 from shopstream.llm.shared import held_out, labelled_sample
 
 #: Labelled documents to learn from and entries in the lexicon, at most.
@@ -127,7 +127,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, harmless: Iterable[str]
     """
     sample = labelled_sample(docs.select("doc_id", "text"), labels, "toxic", MOST_LABELLED)
     # Copies of one text would make its chance words look like signs of its label.
-    lexicon, harmless = learn_lexicon(keep_one_per_group(sample)), tuple(harmless)
+    # The ids to keep are as few as the sample, so its texts need not be shuffled.
+    kept = near_duplicate_groups(sample).select(F.col("component_id").alias("doc_id")).distinct()
+    lexicon, harmless = learn_lexicon(sample.join(F.broadcast(kept), "doc_id", "left_semi")), tuple(harmless)
 
     def scan(columns: list[str]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
