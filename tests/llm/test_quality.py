@@ -100,6 +100,19 @@ def test_toxicity_on_held_out_rows(spark):
     assert {r.predicted for r in scores if r.doc_id in (600, 601, 602)} == {0}
 
 
+def test_chance_words_of_copied_toxic_texts_are_no_signs(spark):
+    """The insult is an invented word; one insulting text about lighthouses is copied often."""
+    rng = random.Random(8)
+    texts = [prose(rng, 60) + " zwergnase" * (i % 4 == 0) for i in range(400)]
+    texts += [prose(random.Random(9), 60) + " lighthouse zwergnase"] * 60
+    labels = [(i, int("zwergnase" in t)) for i, t in enumerate(texts)]
+    texts += [prose(rng, 60) + " lighthouse" for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = toxicity_scores(docs, spark.createDataFrame(labels, "doc_id long, toxic int")).collect()
+    assert {r.predicted for r in scores if r.doc_id >= 460} == {0}
+    assert all(r.predicted == 1 for r in scores if "zwergnase" in texts[r.doc_id])
+
+
 def test_no_rows_and_no_labels(spark, corpus):
     docs, labels, _ = corpus
     assert quality_rules.keep_good(docs.limit(0)).count() == 0
