@@ -58,6 +58,55 @@ def _card(match: Column) -> Column:
     return F.length(_digits(match)).between(14, 19) & luhn(match)
 
 
+def _cards_within(run: Column) -> Column:
+    """Card numbers among the groups of digits of a run that isn't a card number itself.
+
+    A card number is one group or several in a row, with four digits in each and
+    two in the last at least.  Rows of years have that form too and don't count.
+    Where numbers from different groups overlap, all are returned that add
+    digits, so none is left half seen.
+    """
+
+    def search(groups: Column) -> Column:
+        def longest(group: Column, i: Column) -> Column:
+            def is_card(n: int) -> Column:
+                return _bound(
+                    F.array_join(F.slice(groups, i + 1, n), " "),
+                    lambda part: part.rlike(_CARD_GROUPS) & ~part.rlike(_YEARS) & _card(part),
+                )
+
+            found = F.lit(0)
+            for n in range(1, 5 + 1):
+                found = F.when((i + n <= F.size(groups)) & is_card(n), n).otherwise(found)
+            return F.struct(F.length(group).alias("digits"), F.when(F.length(group) < 20, found).otherwise(0).alias("n"))
+
+        return _bound(F.transform(groups, longest), lambda found: place(groups, found))
+
+    def place(groups: Column, found: Column) -> Column:
+        def step(state: Column, i: Column) -> Column:
+            n, end = found[i]["n"], state["end"]
+            follows = F.coalesce(F.get(found, end)["n"], F.lit(0))
+            adds = (n > 0) & ((i >= end) | (i + n > end + follows))
+            length = F.length(F.array_join(F.slice(groups, i + 1, n), " "))
+            part = F.struct(state["at"].alias("start"), (state["at"] + length).alias("end"))
+            return F.struct(
+                (state["at"] + found[i]["digits"] + 1).alias("at"),
+                F.when(adds, i + n).otherwise(end).alias("end"),
+                F.when(adds, F.concat(state["parts"], F.array(part))).otherwise(state["parts"]).alias("parts"),
+            )
+
+        start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("end"), F.array().cast(_PARTS).alias("parts"))
+        places = F.sequence(F.lit(0), F.size(groups) - 1)
+        return F.aggregate(places, start, step, lambda state: state["parts"])
+
+    return F.when(_card(run), F.array().cast(_PARTS)).otherwise(_bound(F.split(run, r"[\x20-]"), search))
+
+
+_PARTS = "array<struct<start:int,end:int>>"
+_CARD_GROUPS = r"^(?:[0-9]{4,}\x20)*[0-9]{2,}$"
+_YEARS = r"^(?:(?:19|20)[0-9]{2}\x20)+(?:19|20)[0-9]{2}$"
+
+
 def _address(match: Column) -> Column:
     def byte(part: Column) -> Column:
         plain = F.regexp_replace(part, "^0+(?=[0-9])", "")
@@ -72,6 +121,8 @@ class Kind:
 
     ``sign`` is a character that every match has, so that texts without it are
     passed over; ``least`` is the score from which a confirmed match counts.
+    With ``within``, not the match counts but the parts of it that this returns.
+    ``mask`` is what masked text shows instead of the name.
     """
 
     name: str
@@ -81,6 +132,8 @@ class Kind:
     score: float
     words: str
     least: float = 0.0
+    within: Callable[[Column], Column] | None = None
+    mask: str = ""
 
 
 #: Kinds whose confirmed matches always count, then those that the score decides on.
@@ -93,6 +146,7 @@ BASE_KINDS = (
 ADDED_KINDS = (
     Kind("iban", "", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b", mod97, 0.9, "iban|account|bank"),
     Kind("ssn", "-", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", lambda m: ~F.substring(m, 1, 3).isin("000", "666"), 0.4, "social|ssn|security", 0.5),
+    Kind("card_in_digits", "", r"[0-9](?<![0-9].)(?:[\x20-]?[0-9]){14,}+", lambda m: m.rlike(r"[\x20-]"), 0.7, "card|visa|payment|credit", within=_cards_within, mask="card"),
 )
 KINDS = BASE_KINDS + ADDED_KINDS
 
@@ -126,9 +180,16 @@ def _spans_of(text: Column, number: int, kind: Kind) -> Column:
             begin = state["at"] + F.length(gap)
             end = begin + F.coalesce(F.length(match), F.lit(0))
             score = _score(kind, gap)
-            span = F.struct(begin.alias("start"), F.lit(number).alias("kind"), end.alias("end"), score.alias("score"))
             counts = match.isNotNull() & kind.confirm(match) & (score >= kind.least)
-            return F.struct(end.alias("at"), F.when(counts, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+
+            def span(start: Column, end: Column) -> Column:
+                return F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"), score.alias("score"))
+
+            if kind.within:
+                found = F.transform(kind.within(match), lambda part: span(begin + part["start"], begin + part["end"]))
+            else:
+                found = F.array(span(begin, end))
+            return F.struct(end.alias("at"), F.when(counts, F.concat(state["spans"], found)).otherwise(state["spans"]).alias("spans"))
 
         zipped = F.zip_with(gaps, matches, lambda g, m: F.struct(g.alias("gap"), m.alias("match")))
         return F.aggregate(zipped, start, step, lambda state: state["spans"])
@@ -160,10 +221,24 @@ def describe_spans(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
 
 
+def _mask_parts(match: Column, parts: Column, shown: str) -> Column:
+    """``match`` with ``shown`` for each of its parts; parts that overlap share one."""
+
+    def step(state: Column, part: Column) -> Column:
+        gap = F.substring(match, state["at"] + 1, part["start"] - state["at"])
+        masked = F.when(part["start"] < state["at"], state["text"]).otherwise(F.concat(state["text"], gap, F.lit(shown)))
+        return F.struct(part["end"].alias("at"), masked.alias("text"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    return F.aggregate(parts, start, step, lambda state: F.concat(state["text"], F.substr(match, state["at"] + 1)))
+
+
 def _mask_kind(text: Column, kind: Kind) -> Column:
     def shown(gap: Column, match: Column) -> Column:
         counts = match.isNotNull() & kind.confirm(match) & (_score(kind, gap) >= kind.least)
-        return F.concat(gap, F.when(counts, f"[{kind.name.upper()}]").otherwise(F.coalesce(match, F.lit(""))))
+        label = f"[{(kind.mask or kind.name).upper()}]"
+        masked = _mask_parts(match, kind.within(match), label) if kind.within else F.lit(label)
+        return F.concat(gap, F.when(counts, masked).otherwise(F.coalesce(match, F.lit(""))))
 
     return _pieces(text, kind, lambda gaps, matches: F.array_join(F.zip_with(gaps, matches, shown), ""), text)
 
@@ -178,7 +253,9 @@ def mask(text: Column) -> Column:
     def masked_by(kind: Kind) -> Callable[[Column], Column]:
         return lambda whole: _mask_kind(whole, kind)
 
-    for kind in (KINDS[0], *ADDED_KINDS, *KINDS[1:4]):
+    email, ip, card, phone = BASE_KINDS
+    iban, ssn, card_in_digits = ADDED_KINDS
+    for kind in (email, iban, ssn, ip, card, card_in_digits, phone):
         text = _bound(text, masked_by(kind))
     return text
 

@@ -69,6 +69,27 @@ def test_checksums_and_context_decide_on_added_kinds(spark):
     assert social == "ssn:16:27"
 
 
+def test_cards_beside_other_digits_are_found_and_masked(spark):
+    cases = {
+        "4111111111111111 5500005555555559": ("0:16,17:33", "[CARD] [CARD]"),
+        "pay 4111 1111 1111 1111 5500-0055-5555-5559 ok": ("4:23,24:43", "pay [CARD] [CARD] ok"),
+        "4111 1111 1111 1111 12/27": ("0:19", "[CARD] 12/27"),
+        "no. 77 378282246310005-123": ("7:22", "no. 77 [CARD]-123"),
+        "+1 (269) 555-3296 4111111111111111": ("18:34", "[PHONE] [CARD]"),
+        "7777 4111 1111 1111 1111 7777": ("5:24", "7777 [CARD] 7777"),
+        "2010 2011 2012 2013 2014 2015 2016 2017 2018 2019 2020 2021": ("", None),
+        "10 20 30 40 50 60 70 80 90 100 110 120 130 140 150": ("", None),
+        "4111111111111112 5500005555555558": ("", None),
+        "12 " * 30_000 + "4111111111111111": ("90000:90016", "12 " * 30_000 + "[CARD]"),
+    }
+    df = spark.createDataFrame([(t,) for t in cases], "text string")
+    number = [k.name for k in pii.KINDS].index("card_in_digits")
+    for row in df.select("text", pii.find_spans(F.col("text")).alias("spans"), pii.mask(F.col("text")).alias("masked")).collect():
+        spans, masked = cases[row.text]
+        assert ",".join(f"{s.start}:{s.end}" for s in row.spans if s.kind == number) == spans, row.text[:80]
+        assert row.masked == (masked or row.text), row.text[:80]
+
+
 def test_masking_keeps_the_rest_of_the_text(spark):
     rows = [(1, "écrire à me@example.com, +1 555 010 9999.", 3, "x"), (None, None, None, None), (2, "clean 1.2.3.400", 15, "y")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, found string")
