@@ -136,6 +136,40 @@ class Kind:
     mask: str = ""
 
 
+#: Length of an account number (IBAN) in each country.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH CR HR LI LV",
+    22: "BG BH DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Account numbers as long as their country has them, in one piece or in groups of four."""
+
+    def rest(length: int) -> str:
+        fours, left = divmod(length - 4, 4)
+        return rf"(?:\x20?[A-Z0-9]{{4}}){{{fours}}}" + (rf"\x20?[A-Z0-9]{{{left}}}" if left else "")
+
+    countries = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}{rest(n)}" for n, codes in IBAN_LENGTHS.items())
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{countries})\b"
+
+
 #: Kinds whose confirmed matches always count, then those that the score decides on.
 BASE_KINDS = (
     Kind("email", "@", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda m: F.lit(True), 0.8, "mail|contact|write"),
@@ -144,7 +178,7 @@ BASE_KINDS = (
     Kind("phone", "+", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: F.length(_digits(m)).between(10, 15), 0.6, "phone|call|tel|mobile|fax"),
 )
 ADDED_KINDS = (
-    Kind("iban", "", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b", mod97, 0.9, "iban|account|bank"),
+    Kind("iban", "", _iban_pattern(), mod97, 0.9, "iban|account|bank"),
     Kind("ssn", "-", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", lambda m: ~F.substring(m, 1, 3).isin("000", "666"), 0.4, "social|ssn|security", 0.5),
     Kind("card_in_digits", "", r"[0-9](?<![0-9].)(?:[\x20-]?[0-9]){14,}+", lambda m: m.rlike(r"[\x20-]"), 0.7, "card|visa|payment|credit", within=_cards_within, mask="card"),
 )

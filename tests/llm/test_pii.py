@@ -90,6 +90,14 @@ def test_cards_beside_other_digits_are_found_and_masked(spark):
         assert row.masked == (masked or row.text), row.text[:80]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    numbers = ["AT611904300234573201", "AT61 1904 3002 3457 3201", "NO93 8601 1117 947", "DE89 3704 0044 0532 0130 00"]
+    texts = [f"{n}{after}" for n in numbers for after in ("", " BIC", " BIC OPSK", " 12", " 2024 EUR", ".")]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    masked = [r[0] for r in df.select(pii.mask(F.col("text"))).collect()]
+    assert masked == [f"[IBAN]{after}" for _ in numbers for after in ("", " BIC", " BIC OPSK", " 12", " 2024 EUR", ".")]
+
+
 def test_masking_keeps_the_rest_of_the_text(spark):
     rows = [(1, "écrire à me@example.com, +1 555 010 9999.", 3, "x"), (None, None, None, None), (2, "clean 1.2.3.400", 15, "y")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, found string")
