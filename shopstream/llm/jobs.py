@@ -124,6 +124,8 @@ def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2,048 words that hold no text twice."""
+    """All documents packed into sequences of 2,048 words that hold no text twice, nor near copies of it."""
     docs = read_table(prepare(spark), data_dir, "documents")
-    return packing.pack_documents(docs, cluster=F.lower("text"), capacity=2048)
+    folded = F.lower("text")
+    near = near_duplicates.near_duplicate_groups(docs.select("doc_id", folded.alias("text")), shingle_words=4, max_distance=4)
+    return packing.pack_documents(docs, cluster=folded, capacity=2048, near=near)

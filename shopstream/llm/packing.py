@@ -14,7 +14,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shopstream.llm.shared import WORD, word_count
@@ -59,12 +59,14 @@ def best_fit(sizes: np.ndarray, sources: np.ndarray, clusters: np.ndarray, capac
 
 
 def pack_documents(
-    docs: DataFrame, cluster: Column, capacity: int = 2048, per_source: int = 4
+    docs: DataFrame, cluster: Column, capacity: int = 2048, per_source: int = 4, near: DataFrame | None = None
 ) -> DataFrame:
     """Sequences of at most ``capacity`` words: a row for each piece of a document.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``; ``cluster`` says which
-    documents count as duplicates of each other (NULL: of nothing).  Columns:
+    documents count as duplicates of each other (NULL: of nothing).  ``near``
+    unites clusters: the result of ``near_duplicate_groups`` for the same rows
+    with ``cluster`` as their text.  Columns:
     ``bin_id``; ``position`` in the bin, from 0; ``doc_id``; ``source``;
     ``first_word`` of the piece; ``n_words``; ``text``.  Longer documents fill
     bins of their own and only their rest shares one.  Documents without words
@@ -83,16 +85,34 @@ def pack_documents(
         "text",
         word_count(F.col("text")).alias("n_words"),
         F.when(cluster.isNotNull(), F.xxhash64(cluster)).otherwise(own).alias("cluster"),
-        F.pmod(F.xxhash64(F.lit("group"), "doc_id", "text"), F.lit(groups)).alias("packing_group"),
     )
 
+    def dealt(rows: DataFrame, content: str) -> GroupedData:
+        return rows.groupBy(F.pmod(F.xxhash64(F.lit("group"), "doc_id", content), F.lit(groups)).alias("packing_group"))
+
     def pack(key: tuple, group: pa.Table) -> pa.Table:
         return _pack_group(key[0].as_py(), group, capacity, per_source)
 
+    def pack_united(key: tuple, group: pa.Table, near: pa.Table) -> pa.Table:
+        return pack(key, _unite_clusters(group, near))
+
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return rows.groupBy("packing_group").applyInArrow(
-        pack, f"bin_id long, position int, doc_id {id_type}, source string, first_word long, n_words long, text string"
-    )
+    schema = f"bin_id long, position int, doc_id {id_type}, source string, first_word long, n_words long, text string"
+    if near is None:
+        return dealt(rows, "text").applyInArrow(pack, schema)
+    # Both sides are dealt alike, so the texts are shuffled once and not for a join as well.
+    near = near.select("doc_id", F.col("text_key").alias("cluster"), "group_key")
+    return dealt(rows, "cluster").cogroup(dealt(near, "cluster")).applyInArrow(pack_united, schema)
+
+
+def _unite_clusters(group: pa.Table, near: pa.Table) -> pa.Table:
+    """``group`` with the ``group_key`` of each cluster that ``near`` knows in its place."""
+    clusters = group["cluster"].to_numpy()
+    known, first = np.unique(near["cluster"].to_numpy(), return_index=True)
+    if len(known):
+        place = np.minimum(np.searchsorted(known, clusters), len(known) - 1)
+        clusters = np.where(known[place] == clusters, near["group_key"].to_numpy()[first][place], clusters)
+    return group.set_column(group.column_names.index("cluster"), "cluster", pa.array(clusters))
 
 
 def _pack_group(number: int, group: pa.Table, capacity: int, per_source: int) -> pa.Table:

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from shopstream.llm import packing, sharding
+from shopstream.llm import jobs, packing, sharding
 
 SCHEMA = "doc_id long, text string, source string, slot string"
 
@@ -85,3 +85,18 @@ def test_packing_keeps_every_word(spark, monkeypatch):
     assert long == [(0, 200), (200, 200), (400, 200), (600, 200), (800, 200), (1000, 50)]
     assert len(bins) < 1.25 * sum(words(r[1] for r in rows).values()) / 200
     assert packing.pack_documents(docs.limit(0), F.col("text")).count() == 0
+
+
+def test_near_copies_never_share_a_sequence(spark, scratch):
+    rng = random.Random(5)
+    text = lambda: " ".join("".join(rng.choices("abcdeé", k=6)) for _ in range(150))
+    copied = text()
+    rows = [(i, f"{copied} {word}", f"s{i}") for i, word in enumerate(["one", "two", "three", "four", "five"])]
+    rows += [(5, copied.upper(), "s5"), (6, copied, "s6"), (6, copied, "s6"), (None, copied, None), (7, None, "s7"), (8, "", "s8")]
+    rows += [(i, text(), f"s{i}") for i in range(10, 40)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    packed = jobs.packed_documents(spark, scratch).collect()
+    assert Counter((r.doc_id, r.text or "") for r in packed) == Counter((i, t or "") for i, t, _ in rows)
+    copies = [r.bin_id for r in packed if r.n_words and (r.doc_id is None or r.doc_id < 7)]
+    assert len(copies) == len(set(copies)) == 9
+    assert len({r.bin_id for r in packed if r.n_words}) == 9
