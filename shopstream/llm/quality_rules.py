@@ -22,7 +22,8 @@ SIGNALS = {
     "repeats": ("n_repeat_words", 0.5),
     "stutters": ("n_stutter", 0.3),
 }
-#: A limit lies this many times the distance from median to upper quartile above the median.
+#: A limit lies this many times the distance from lower quartile to median above the median.
+#: Junk lies above the median, so it doesn't widen that distance, however much there is.
 SPREADS = 6
 #: Groups with fewer rows take the limits of their language; languages with fewer, those of all rows.
 LEAST_ROWS = 100
@@ -34,8 +35,8 @@ def _per_word(measures: str, amount: str) -> Column:
 
 
 def _limit(sketch: Column, tolerated: float) -> Column:
-    middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-    return middle + F.greatest(F.lit(tolerated), SPREADS * (upper - middle))
+    lower, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5))
+    return middle + F.greatest(F.lit(tolerated), SPREADS * (middle - lower))
 
 
 def adaptive_limits(measured: DataFrame) -> DataFrame:

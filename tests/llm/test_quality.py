@@ -65,6 +65,16 @@ def test_limits_follow_each_source(corpus):
     assert None in ids and 902 in ids and 900 not in ids and 901 not in ids
 
 
+def test_much_junk_does_not_raise_the_limits(spark):
+    """Made-up prose; 40% of one source is ridden with symbols, which are usual in the source of code."""
+    rng = random.Random(12)
+    rows = [(i, prose(rng, end="#" if i % 5 < 2 else ""), "en", "site") for i in range(300)]
+    rows += [(i, prose(rng, end="<>"), "en", "code") for i in range(300, 500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id for r in quality_rules.keep_good(docs).collect()}
+    assert kept == {i for i in range(500) if i >= 300 or i % 5 >= 2}
+
+
 def test_classifier_on_held_out_rows(corpus):
     docs, labels, good = corpus
     scores = quality_classifier.quality_scores(docs, labels).collect()
