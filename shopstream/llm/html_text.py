@@ -2,15 +2,17 @@
 
 A page is read once as a stream of parser events.  Each block of text becomes a
 line with the number of tags around it; the ratio of text to tags, smoothed over
-neighbouring lines, is high in an article and low in menus and link lists.  A
-threshold on it selects the regions of the page that hold the article, and all
-lines of those regions are returned.
+neighbouring lines, is high in an article and low in menus and link lists.  Lines
+above a threshold are dense.  The part of the page that holds the dense lines is
+the article, and all of its lines are returned, dense or not.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,27 +40,41 @@ _ASIDE = re.compile(
 )
 _MARKED = frozenset("article aside blockquote div dl figure ol section table ul".split())
 _SMOOTHING = np.exp(-0.5 * (np.arange(-3, 4) / 0.6) ** 2)
+#: Share of the dense text that a container must hold to stand for the one around it.
+_NEARLY_ALL = 0.9
 
 
-class _Lines(HTMLParser):
-    """Collects ``(region, text, tags)`` for each block of text outside of menus, adverts and the like."""
+class _Line(NamedTuple):
+    place: int  # number of the innermost container
+    text: str
+    tags: int
+    linked: int  # characters in links
+
+
+class _Page(HTMLParser):
+    """Collects each block of text outside of menus, forms and the like, and the containers around it.
+
+    Containers are numbered in page order, so each comes after the one around it; 0 is the page.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[int, str, int]] = []
-        self.landmarks: set[int] = set()
-        self._open: list[tuple[str, int, bool]] = []  # tag, region, whether text in it is left out
+        self.lines: list[_Line] = []
+        self.around = [0]
+        self.landmarks = [0]  # outermost article or main that each container is in, or 0
+        self.asides: set[int] = set()  # containers named like asides
+        self._open: list[tuple[str, int, bool]] = []  # tag, container, whether text in it is left out
         self._parts: list[str] = []
-        self._tags = 0
-        self._regions = 0
+        self._tags = self._linked = 0
+        self._in_link = False
 
     def _end_line(self) -> None:
         text = " ".join("".join(self._parts).split())
-        region, left_out = self._open[-1][1:] if self._open else (0, False)
+        place, left_out = self._open[-1][1:] if self._open else (0, False)
         if text and not left_out:
-            self.lines.append((region, text, self._tags))
+            self.lines.append(_Line(place, text, self._tags, self._linked))
         if self._parts:
-            self._tags = 0
+            self._tags = self._linked = 0
         self._parts = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -66,22 +82,25 @@ class _Lines(HTMLParser):
             self._end_line()
         elif tag in ("br", "td", "th"):
             self._parts.append(" ")
+        elif tag == "a":
+            self._in_link = True
         self._tags += 1
         if tag not in _CONTAINERS:
             return
-        region, left_out = self._open[-1][1:] if self._open else (0, False)
+        around, left_out = self._open[-1][1:] if self._open else (0, False)
+        place = len(self.around)
+        self.around.append(around)
+        self.landmarks.append(self.landmarks[around] or (place if tag in _LANDMARKS else 0))
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower() if tag in _MARKED else ""
-        left_out = left_out or tag in _NEVER_TEXT or bool(named and _ASIDE.search(named))
-        if region not in self.landmarks:
-            self._regions += 1
-            region = self._regions
-            if tag in _LANDMARKS and not left_out:
-                self.landmarks.add(region)
-        self._open.append((tag, region, left_out))
+        if named and _ASIDE.search(named):
+            self.asides.add(place)
+        self._open.append((tag, place, left_out or tag in _NEVER_TEXT))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS or tag in _NEVER_TEXT:
             self._end_line()
+        elif tag == "a":
+            self._in_link = False
         self._tags += 1
         if tag in _CONTAINERS:
             for depth in range(len(self._open) - 1, -1, -1):
@@ -97,42 +116,87 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.cdata_elem not in ("script", "style"):
             self._parts.append(data)
+            if self._in_link:
+                self._linked += len(data.strip())
 
     def close(self) -> None:
         super().close()
         self._end_line()
 
+    def totals(self, amounts: Iterable[tuple[int, int]]) -> list[int]:
+        """Sum of the amounts in each container, with those inside of it."""
+        sums = [0] * len(self.around)
+        for place, amount in amounts:
+            sums[place] += amount
+        for place in range(len(sums) - 1, 0, -1):
+            sums[self.around[place]] += sums[place]
+        return sums
+
+    def lines_outside_asides(self) -> list[_Line]:
+        """All lines but those of asides."""
+        hidden = [False] * len(self.around)
+        for place in range(1, len(hidden)):
+            hidden[place] = hidden[self.around[place]] or place in self.asides
+        return [x for x in self.lines if not hidden[x.place]]
+
 
-def content_regions(lines: list[tuple[int, str, int]], landmarks: set[int]) -> set[int]:
-    """Regions whose smoothed ratio of text to tags reaches the page's threshold.
+def _density(lines: list[_Line]) -> tuple[np.ndarray, np.ndarray, float]:
+    """Characters and smoothed ratio of text to tags of each line, and the ratio from which text is dense.
 
-    The threshold lies half-way between the mean of all lines, weighted by
-    their text, and zero; the region with most text always passes.  Where a page
-    marks its article, only marked regions are considered.
+    That lies half-way between the mean of all lines, weighted by their text, and zero.
     """
-    marked = [x for x in lines if x[0] in landmarks]
-    lines = marked or lines
-    regions = np.array([x[0] for x in lines])
-    chars = np.array([len(x[1]) for x in lines], float)
-    ratios = chars / np.maximum(1, [x[2] for x in lines])
+    chars = np.array([len(x.text) for x in lines], float)
+    ratios = chars / np.maximum(1, [x.tags for x in lines])
     weights = np.convolve(np.ones(len(lines)), _SMOOTHING, "full")[3:-3]
     smooth = np.convolve(ratios, _SMOOTHING, "full")[3:-3] / weights
-    threshold = 0.5 * (smooth * chars).sum() / chars.sum()
-    ids, place = np.unique(regions, return_inverse=True)
+    return chars, smooth, 0.5 * (smooth * chars).sum() / chars.sum()
+
+
+def _dense_landmarks(lines: list[_Line], landmarks: list[int]) -> list[_Line]:
+    """Lines of the landmarks that are dense as a whole; the one with most text always is."""
+    chars, smooth, threshold = _density(lines)
+    ids, place = np.unique([landmarks[x.place] for x in lines], return_inverse=True)
     text = np.bincount(place, chars)
     level = np.bincount(place, smooth * chars) / text
-    return set(ids[(level >= threshold) | (text == text.max())].tolist())
+    chosen = (level >= threshold) | (text == text.max())
+    return [x for x, i in zip(lines, place) if chosen[i]]
+
+
+def article_lines(page: _Page) -> list[_Line]:
+    """Lines of the page's landmarks if they hold most of its dense text, else of the container that holds it.
+
+    Lists of links before the first and after the last dense line of that
+    container are menus.
+    """
+    lines = page.lines_outside_asides()
+    if not lines:
+        return []
+    chars, smooth, threshold = _density(lines)
+    dense = smooth >= threshold
+    in_landmark = np.array([page.landmarks[x.place] > 0 for x in lines])
+    if 2 * chars[dense & in_landmark].sum() > chars[dense].sum():
+        return _dense_landmarks([x for x, marked in zip(lines, in_landmark) if marked], page.landmarks)
+    counts = dense & ~in_landmark
+    held = page.totals((lines[i].place, len(lines[i].text)) for i in np.flatnonzero(counts))
+    # Containers that hold nearly all lie inside of each other; the last one is the innermost.
+    chosen = max(i for i, n in enumerate(held) if n >= _NEARLY_ALL * held[0])
+    inside = [False] * len(held)
+    inside[chosen] = True
+    for place in range(chosen + 1, len(held)):
+        inside[place] = inside[page.around[place]]
+    first, last = np.flatnonzero(counts)[[0, -1]]
+    return [
+        x for i, x in enumerate(lines)
+        if inside[x.place] and (first <= i <= last or x.place == chosen or 2 * x.linked <= len(x.text))
+    ]
 
 
 def main_text(html: str) -> str:
     """The article's blocks in page order, with an empty line between them; empty if there is none."""
-    page = _Lines()
+    page = _Page()
     page.feed(html)
     page.close()
-    if not page.lines:
-        return ""
-    chosen = content_regions(page.lines, page.landmarks)
-    return "\n\n".join(text for region, text, _ in page.lines if region in chosen)
+    return "\n\n".join(x.text for x in article_lines(page))
 
 
 def extract_text(html: Column) -> Column:

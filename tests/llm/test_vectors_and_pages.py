@@ -54,6 +54,23 @@ def test_main_text_of_pages(spark):
         assert row.text == PAGES[row.html], row.html
 
 
+PARAGRAPHS = f"<p>{LONG}</p><ul><li>one</li><li>two</li></ul><p>{LONG}</p><blockquote>Hm.</blockquote><section><p>{LONG}</p></section>"
+WHOLE = f"{LONG}\n\none\n\ntwo\n\n{LONG}\n\nHm.\n\n{LONG}"
+MENU = "<div id=top><a href=/>Home</a> <a href=/a>About</a></div>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"{MENU}<div id=content>{PARAGRAPHS}</div><div><a>1</a><a>2</a></div>",
+        f"<body>{MENU}{PARAGRAPHS}<div><a>1</a><a>2</a></div></body>",
+        f"{MENU}<div id=content>{PARAGRAPHS}</div><div id=more><article><a>Next</a> {LONG}</article><article>Other</article></div>",
+    ],
+)
+def test_short_blocks_of_an_article_without_landmark_are_kept(page):
+    assert html_text.main_text(page) == WHOLE
+
+
 def test_long_page_is_kept_whole():
     blocks = [f"{i} {LONG}" for i in range(20_000)]
     page = "<body><article>" + "".join(f"<p>{b}</p>" for b in blocks)
