@@ -32,13 +32,27 @@ _LANDMARKS = frozenset(["article", "main"])
 _NEVER_TEXT = frozenset(
     "aside button dialog footer form header iframe menu nav noscript object select svg template textarea title".split()
 )
-#: Words in class, id or role that mark what isn't part of an article.
-_ASIDE = re.compile(
-    r"(?<![a-z])(ad|ads|advert\w*|adsense|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|disclaimer|footer|gdpr|"
-    r"header|masthead|menu\w*|modal|nav\w*|newsletter|notice\w*|notification|pagination|popup|promo\w*|recommend\w*|related|repl(?:y|ies)|"
-    r"respond|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])"
+#: Names in class, id or role that mark what isn't part of an article.
+_ASIDE = (
+    r"ad|ads|advert\w*|adsense|banner|breadcrumbs?|complementary|contentinfo|footer|header|masthead|menu\w*|modal|nav\w*|newsletter|"
+    r"notification|pagination|popup|promo\w*|recommend\w*|related|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget"
 )
-_MARKED = frozenset("article aside blockquote div dl figure ol section table ul".split())
+#: The same for parts that may well be longer than the article.
+_LONG_ASIDE = r"comments?|disqus|repl(?:y|ies)|respond|cookies?|consent|gdpr|disclaimer|notice\w*"
+#: What such names are combined with; with any other word ("has-sidebar", "category-social") they say something else.
+_BESIDE = (
+    r"area|article|bar|block|body|bottom|box|buttons?|container|entry|form|icons?|image|inner|items?|left|links?|list|main|page|panel|post|posts|"
+    r"primary|right|secondary|section|site|slot|text|title|top|unit|wrap|wrapper|\d+"
+)
+
+
+def _names(words: str) -> re.Pattern[str]:
+    others = rf"(?:{_BESIDE}|{_ASIDE}|{_LONG_ASIDE})"
+    return re.compile(rf"(?<!\S)(?:{others}[-_]+)*(?:{words})(?:[-_]+{others})*(?!\S)")
+
+
+_ASIDE_NAMES, _LONG_ASIDE_NAMES = _names(_ASIDE), _names(_LONG_ASIDE)
+_MARKED = frozenset("aside blockquote div dl figure ol section table ul".split())
 _SMOOTHING = np.exp(-0.5 * (np.arange(-3, 4) / 0.6) ** 2)
 #: Share of the dense text that a container must hold to stand for the one around it.
 _NEARLY_ALL = 0.9
@@ -62,7 +76,7 @@ class _Page(HTMLParser):
         self.lines: list[_Line] = []
         self.around = [0]
         self.landmarks = [0]  # outermost article or main that each container is in, or 0
-        self.asides: set[int] = set()  # containers named like asides
+        self.asides: dict[int, bool] = {}  # containers named like asides, and whether like long ones
         self._open: list[tuple[str, int, bool]] = []  # tag, container, whether text in it is left out
         self._parts: list[str] = []
         self._tags = self._linked = 0
@@ -91,9 +105,11 @@ class _Page(HTMLParser):
         place = len(self.around)
         self.around.append(around)
         self.landmarks.append(self.landmarks[around] or (place if tag in _LANDMARKS else 0))
-        named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower() if tag in _MARKED else ""
-        if named and _ASIDE.search(named):
-            self.asides.add(place)
+        # An article inside of another may be a comment on it; others are articles whatever their name.
+        if tag in _MARKED or tag == "article" and any(x[0] == "article" for x in self._open):
+            named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
+            if named and (long := bool(_LONG_ASIDE_NAMES.search(named)) or _ASIDE_NAMES.search(named)):
+                self.asides[place] = long is True
         self._open.append((tag, place, left_out or tag in _NEVER_TEXT))
 
     def handle_endtag(self, tag: str) -> None:
@@ -133,11 +149,27 @@ class _Page(HTMLParser):
         return sums
 
     def lines_outside_asides(self) -> list[_Line]:
-        """All lines but those of asides."""
+        """All lines but those of asides; all lines if there are no others.
+
+        A name doesn't make an aside of what holds most of the page's text or all
+        of its articles, unless it names something that may be longer than them.
+        A single block counts only without any article: a short one may have a
+        longer advert beside it.
+        """
+        if not self.asides:
+            return self.lines
+        chars = self.totals((x.place, len(x.text)) for x in self.lines)
+        blocks = self.totals((x.place, 1) for x in self.lines)
+        marked = self.totals((x.place, len(x.text)) for x in self.lines if self.landmarks[x.place])
         hidden = [False] * len(self.around)
         for place in range(1, len(hidden)):
-            hidden[place] = hidden[self.around[place]] or place in self.asides
-        return [x for x in self.lines if not hidden[x.place]]
+            around = self.around[place]
+            hidden[place] = hidden[around]
+            if place in self.asides and not hidden[around]:
+                most = 2 * chars[place] > chars[0] and (blocks[place] > 1 or not marked[0])
+                all_articles = not self.landmarks[around] and 0 < marked[place] == marked[0]
+                hidden[place] = self.asides[place] or not (most or all_articles)
+        return [x for x in self.lines if not hidden[x.place]] or self.lines
 
 
 def _density(lines: list[_Line]) -> tuple[np.ndarray, np.ndarray, float]:

@@ -71,6 +71,22 @@ def test_short_blocks_of_an_article_without_landmark_are_kept(page):
     assert html_text.main_text(page) == WHOLE
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class='content has-sidebar'>{PARAGRAPHS}</div><div class=sidebar><p>{LONG}</p></div>",
+        f"<div class='content has-sidebar'><article>{PARAGRAPHS}</article></div>",
+        f"<article class='post category-social'>{PARAGRAPHS}</article>",
+        f"<article class='post social'>{PARAGRAPHS}</article><div class='related-posts'><article>{LONG}</article></div>",
+        f"<div class='sidebar'><main>{PARAGRAPHS}</main></div>",
+        f"<div class='widget'>{PARAGRAPHS}</div><div class='comment-list'><p>First!</p><p>Second!</p></div>",
+        f"<article>{PARAGRAPHS}<div class='site-comments'><p>{LONG}</p><p>{LONG * 9}</p></div></article>",
+    ],
+)
+def test_class_names_never_exclude_the_article(page):
+    assert html_text.main_text(page) == WHOLE
+
+
 def test_long_page_is_kept_whole():
     blocks = [f"{i} {LONG}" for i in range(20_000)]
     page = "<body><article>" + "".join(f"<p>{b}</p>" for b in blocks)
