@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm import (
+    fill_in_middle,
     html_text,
+    lexical_search,
     mixing,
     near_duplicates,
     packing,
@@ -16,6 +18,7 @@ from shopstream.llm import (
     quality_classifier,
     quality_rules,
     sharding,
+    similar_sets,
     toxicity,
     vector_search,
 )
@@ -129,3 +132,25 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     folded = F.lower("text")
     near = near_duplicates.near_duplicate_groups(docs.select("doc_id", folded.alias("text")), shingle_words=4, max_distance=4)
     return packing.pack_documents(docs, cluster=folded, capacity=2048, near=near)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 documents that best match the words of each benchmark item."""
+    docs = read_table(prepare(spark), data_dir, "documents")
+    index = lexical_search.write_index(docs, dataset_root(spark, data_dir, "lexical_index", uuid.uuid4().hex))
+    return lexical_search.search(index, read_table(spark, data_dir, "benchmark"), k=10)
+
+
+def infill_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for filling in its middle, with checksums of the new text and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(read_table(prepare(spark), data_dir, "documents"), seed=1)
+    original = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(original, 256).alias("restored_sha256"),
+    )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of documents that share at least 90 of 100 three-word shingles, of every document."""
+    return similar_sets.similar_documents(read_table(prepare(spark), data_dir, "documents"), words=3, percent=90)
