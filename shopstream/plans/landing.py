@@ -9,23 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from shopstream.operators.joins import broadcast_if_small
 from shopstream.operators.merge import empty_like, has_template, table_list
-from shopstream.plans.warehouse import table_store
-from shopstream.schemas import EVENT_COLUMNS, EVENT_SCHEMA, ITEM_TABLE_COLUMNS, LANDED_SCHEMA, MERGE_PATTERN
+from shopstream.plans.warehouse import merged_table_path, read_merged, table_store
+from shopstream.schemas import EVENT_COLUMNS, ITEM_TABLE_COLUMNS, LANDED_SCHEMA, MERGE_PATTERN
 from shopstream.session import prepare
 from shopstream.sources import landing as parse
+from shopstream.sources.store import replace_partitions
 from shopstream.sources.tables import event_log, landing_lines
 
 QUARANTINE_TABLE = "quarantine"
 CHECKED_TABLE = "landing_checked"
-LOADED_EVENTS_TABLE = "landed_events"
+LOADED_EVENTS_TABLE = "customer_tables"
 ITEM_TABLE = "item"
 TYPED_EVENTS_TABLE = "customer_lines"
 TYPED_ITEMS_TABLE = "item_lines"
-MERGED_TABLES = "merged_tables"
 NEW_FILES = "new_event_files"
 NEW_LINES = "new_event_lines"
 UNFIT_TABLES = "unfit_event_tables"
@@ -73,55 +72,53 @@ def table_names_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every valid customer file into typed event rows, one table per file.
 
-    Returns the rows of this delivery.  The tables are stored partitioned by
-    ``table_name``: a load replaces the tables it delivers and leaves those of
-    earlier loads (``loaded_customer_tables`` reads them all).  Rejected files
-    are listed in a table of their own, with their first bad line.
+    Returns the rows of this delivery.  The tables are partitions of one stored
+    table: a load replaces those it delivers, also by a file without data lines,
+    and leaves those of earlier loads (``loaded_customer_tables`` reads them
+    all).  Rejected files are listed in a table of their own, with their first
+    bad line.
     """
     prepare(spark)
     store = table_store(spark, data_dir)
     lines = landing_lines(spark, data_dir)
     typed = store.replace(TYPED_EVENTS_TABLE, parse.typed_lines(lines, parse.CUSTOMER_FOLDER))
     store.write(REJECTED_EVENTS_TABLE, parse.file_status(typed).where("not accepted"))
-    store.write(LOADED_EVENTS_TABLE, by_table(parse.named_rows(typed, lines)), partition_by=["table_name"])
-    return store.read(LOADED_EVENTS_TABLE, LANDED_SCHEMA).select(*LANDED_SCHEMA.names)
+    # Header lines come along, so that a file with nothing else replaces its table as well.
+    store.replace_partitions(LOADED_EVENTS_TABLE, by_table(parse.named_rows(typed, lines, first_line=1)), "table_name")
+    return parse.named_rows(typed, lines)
 
 
 def loaded_customer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customer tables loaded so far, each as its latest delivery left it."""
-    store = table_store(prepare(spark), data_dir)
-    return store.read_partitions(LOADED_EVENTS_TABLE, "table_name", LANDED_SCHEMA).select(*LANDED_SCHEMA.names)
+    return table_store(prepare(spark), data_dir).read_partitions(LOADED_EVENTS_TABLE, LANDED_SCHEMA).where("line_no > 1")
 
 
 def append_landed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append newly landed monthly tables to the merged event table by column position.
-
-    The merged table is stored with a partition for each monthly table.  A
-    delivery adds only tables that it lacks, in one committed write, so a rerun
-    adds nothing and a stop leaves no part of a table visible.  Tables whose
-    columns don't fit are listed in a table of their own.  Without a template
-    table in the history there is no merged table, and nothing is appended.
+    """Append newly landed monthly tables to the stored merged table by column position.
+
+    The merged table is the one that ``merge_monthly_tables`` writes; if a later
+    step has replaced it, or none is stored yet, it is merged first.  It has a
+    partition for each monthly table.  A delivery adds only tables that it
+    lacks, so a rerun adds nothing, and a table appears as a whole or not at all.
+    Tables whose columns don't fit are listed in a table of their own.  Without a
+    template table in the history there is no merged table, and nothing is
+    appended.
     """
     history, lines = event_log(prepare(spark), data_dir), landing_lines(spark, data_dir)
     if not has_template(history):
         return empty_like(history)
     store = table_store(spark, data_dir)
-    schema = StructType([StructField("table_name", StringType()), *EVENT_SCHEMA.fields])
-    merged = lambda: store.read_partitions(MERGED_TABLES, "table_name", schema).select(*schema.names)
-    lacking = lambda tables: tables.join(broadcast_if_small(merged().select("table_name").distinct()), "table_name", "left_anti")
-
-    loaded = history.where(F.col("src_file").like(MERGE_PATTERN)).withColumnRenamed("src_file", "table_name")
-    if not lacking(table_list(loaded, "table_name")).isEmpty():
-        store.write(MERGED_TABLES, lacking(loaded).select(*schema.names), partition_by=["table_name"])
-
-    files = store.replace(NEW_FILES, lacking(parse.event_files(lines).where(F.col("table_name").like(MERGE_PATTERN))))
+    path = merged_table_path(spark, data_dir)
+    known = table_list(history, "src_file").union(table_list(read_merged(spark, path), "table_name")).distinct()
+    new = parse.event_files(lines).where(F.col("table_name").like(MERGE_PATTERN))
+    files = store.replace(NEW_FILES, new.join(broadcast_if_small(known), "table_name", "left_anti"))
     store.write(UNFIT_TABLES, files.where("not fits"))
     if not files.where("fits").isEmpty():
         typed = store.replace(NEW_LINES, parse.rows_of_files(lines, files.where("fits")))
         rows = parse.accepted_lines(typed, parse.CUSTOMER_FOLDER)
         if not rows.isEmpty():
-            store.write(MERGED_TABLES, by_table(rows).select(*schema.names), partition_by=["table_name"])
-    return merged().select(*EVENT_COLUMNS)
+            replace_partitions(by_table(rows).select("table_name", *EVENT_COLUMNS), path, "table_name")
+    return read_merged(spark, path).select(*EVENT_COLUMNS)
 
 
 def load_customer_files_bounded(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ stored rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType, TimestampType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from shopstream.functions.columns import floor_to_month
 from shopstream.operators.dedup import burst_ids as annotate_bursts
@@ -18,6 +19,8 @@ from shopstream.operators.dedup import collapse_bursts, keep_first
 from shopstream.operators.enrich import enrich, enrich_one_item
 from shopstream.operators.merge import empty_like, has_template, matching_tables, merge_tables, template_table
 from shopstream.schemas import (
+    EVENT_COLUMNS,
+    EVENT_SCHEMA,
     MERGE_PATTERN,
     TEMPLATE_PATTERN,
     WAREHOUSE_COLUMNS,
@@ -28,6 +31,7 @@ from shopstream.sources.store import TableStore
 from shopstream.sources.tables import event_log, item_catalog
 
 MERGED_TABLE = "customers"
+MERGED_SCHEMA = StructType([StructField("table_name", StringType()), *EVENT_SCHEMA.fields])
 
 
 def table_store(spark: SparkSession, data_dir: str) -> TableStore:
@@ -94,8 +98,33 @@ def create_empty_like(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_monthly_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the monthly tables into the ``customers`` table, replacing an earlier merge."""
-    return table_store(spark, data_dir).replace(MERGED_TABLE, merged(spark, data_dir))
+    """Merge the monthly tables into the ``customers`` table, replacing an earlier merge.
+
+    It is stored with a partition for each monthly table, so that further tables
+    can be appended to it.
+    """
+    prepare(spark)
+    history = event_log(spark, data_dir)
+    if not has_template(history):
+        return empty_like(history)
+    rows = history.where(F.col("src_file").like(MERGE_PATTERN)).withColumnRenamed("src_file", "table_name")
+    path = table_store(spark, data_dir).write(MERGED_TABLE, rows, partition_by=["table_name"])
+    return read_merged(spark, path).select(*EVENT_COLUMNS)
+
+
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
+    """The stored merge at ``path``: ``table_name`` and the event columns."""
+    return spark.read.schema(MERGED_SCHEMA).parquet(path).select(*MERGED_SCHEMA.names)
+
+
+def merged_table_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the merged table is stored; it is merged first if something else is stored in its place."""
+    store = table_store(spark, data_dir)
+    path = store.current_version(MERGED_TABLE)
+    if path is None or "table_name" not in spark.read.parquet(path).columns:
+        merge_monthly_tables(spark, data_dir)
+        path = store.current_version(MERGED_TABLE)
+    return path
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,7 +93,8 @@ def parse_time(value: Column) -> Column:
 
 def parse_price(value: Column) -> Column:
     """A price rounded half away from zero to cents, NULL if it does not fit decimal(10,2)."""
-    exact = value.try_cast("decimal(38,16)")
+    # The third decimal alone decides on the rounding, so longer texts lose nothing here.
+    exact = F.regexp_replace(value, r"(\.\d{3})\d+$", "$1").try_cast("decimal(38,3)")
     return F.when(value.rlike(_PRICE_PATTERN), F.round(exact, 2).try_cast("decimal(10,2)"))
 
 
@@ -243,11 +244,11 @@ def table_names(files: DataFrame) -> DataFrame:
     )
 
 
-def accepted_lines(checked: DataFrame, folder: str) -> DataFrame:
-    """Data lines of the accepted files of one folder."""
+def accepted_lines(checked: DataFrame, folder: str, first_line: int = 2) -> DataFrame:
+    """Data lines of the accepted files of one folder; with their header lines from line 1 on."""
     status = file_status(checked.where(F.col("folder") == folder))
     accepted = status.where("accepted").select("folder", "file_name")
-    data = checked.where((F.col("folder") == folder) & (F.col("line_no") > 1))
+    data = checked.where((F.col("folder") == folder) & (F.col("line_no") >= first_line))
     return data.join(broadcast_if_small(accepted), ["folder", "file_name"], "left_semi")
 
 
@@ -305,9 +306,9 @@ def typed_lines(lines: DataFrame, folder: str) -> DataFrame:
     return check_lines(lines.where(F.col("folder") == folder)).select("folder", "file_name", "line_no", "reason", *values)
 
 
-def named_rows(typed: DataFrame, lines: DataFrame) -> DataFrame:
+def named_rows(typed: DataFrame, lines: DataFrame, first_line: int = 2) -> DataFrame:
     """Event rows of the accepted files among typed customer lines, with their table's name."""
-    return with_table_names(accepted_lines(typed, CUSTOMER_FOLDER), lines).select("table_name", "file_name", "line_no", *EVENT_COLUMNS)
+    return with_table_names(accepted_lines(typed, CUSTOMER_FOLDER, first_line), lines).select("table_name", "file_name", "line_no", *EVENT_COLUMNS)
 
 
 def load_customer_rows(lines: DataFrame, *, bounded: bool = False) -> DataFrame:

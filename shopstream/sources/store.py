@@ -48,6 +48,12 @@ def _children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory())
 
 
+def replace_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Write ``df`` under ``path``; Spark replaces the partitions of ``column`` in it once all are written."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(column).parquet(path)
+
+
 class TableStore:
     """Tables under one root folder, each a series of committed versions."""
 
@@ -89,18 +95,15 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
-    def read_partitions(self, name: str, column: str, schema: StructType) -> DataFrame:
-        """Each partition of ``column`` as the newest committed version that wrote it left it."""
-        table_dir, seen, found = self.table_dir(name), set(), self.spark.createDataFrame([], schema)
-        for version in reversed(_children(self.spark, table_dir)):
-            if not _exists(self.spark, f"{table_dir}/{version}/_SUCCESS"):
-                continue
-            parts = [p for p in _children(self.spark, f"{table_dir}/{version}") if p.startswith(f"{column}=") and p not in seen]
-            if parts:
-                seen.update(parts)
-                reader = self.spark.read.schema(schema).option("basePath", f"{table_dir}/{version}")
-                found = found.unionByName(reader.parquet(*[f"{table_dir}/{version}/{p}" for p in parts]))
-        return found
+    def replace_partitions(self, name: str, df: DataFrame, column: str) -> None:
+        """Write ``df`` to an unversioned table, replacing just the partitions of ``column`` that it has rows for."""
+        replace_partitions(df, self.table_dir(name), column)
+
+    def read_partitions(self, name: str, schema: StructType) -> DataFrame:
+        """All partitions of an unversioned table, in one scan; no rows if there are none yet."""
+        if not _exists(self.spark, self.table_dir(name)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.table_dir(name)).select(*schema.names)
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         if self.exists(name):

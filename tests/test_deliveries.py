@@ -2,9 +2,13 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from fixtures import ITEMS, JAN, NOV, OCT, event, history, items, landing
 from shopstream.plans import history as builds
 from shopstream.plans import landing as loads
+from shopstream.plans import warehouse
+from shopstream.sources.landing import parse_price
 from shopstream.streaming import jobs
 
 OCTOBER = ("customer", "data_2022_oct.csv")
@@ -100,3 +104,33 @@ def test_nothing_is_appended_without_a_template(spark, scratch):
     history(spark, [event("2022-10-02 10:00:00", src="data_2021_dec")]).write.parquet(f"{scratch}/event_log.parquet")
     landing(spark, {OCTOBER: OCT}).write.parquet(f"{scratch}/landing_lines.parquet")
     assert loads.append_landed_tables(spark, scratch).collect() == []
+
+
+def test_the_stored_merged_table_holds_appended_rows(spark, scratch):
+    shop = Shop(spark, scratch)
+    store = loads.table_store(spark, scratch)
+    stored = lambda: bag(spark.read.parquet(store.current_version("customers")).select(*loads.EVENT_COLUMNS))
+    shop.deliver({("customer", "data_2022_nov.csv"): NOV})
+    merged = bag(warehouse.merge_monthly_tables(spark, scratch))
+    version = store.current_version("customers")
+    appended = bag(loads.append_landed_tables(spark, scratch))
+    assert stored() == appended and len(appended) == len(merged) + 3
+    assert store.current_version("customers") == version  # added to, not copied
+    # A later step has put something else in its place: the merge comes back.
+    warehouse.enrich_events(spark, scratch)
+    assert bag(loads.append_landed_tables(spark, scratch)) == appended == stored()
+
+
+def test_a_file_without_data_lines_empties_its_table(spark, scratch):
+    shop = Shop(spark, scratch)
+    shop.deliver({OCTOBER: OCT, ("customer", "data_2022_nov.csv"): NOV})
+    loads.load_customer_files(spark, scratch)
+    shop.deliver({OCTOBER: OCT.split("\n")[0]})
+    assert loads.load_customer_files(spark, scratch).count() == 0
+    assert {r.table_name for r in loads.loaded_customer_tables(spark, scratch).collect()} == {"data_2022_nov"}
+
+
+def test_prices_are_rounded_once(spark):
+    texts = ["0.00499999999999999999", "0.00500000000000000000", "-1.005", "1.00499999999999999999999999999999999999999", "99999999.994999", "99999999.995", "7"]
+    rows = spark.createDataFrame([(t,) for t in texts], "price string").select(parse_price(F.col("price")).cast("string").alias("price"))
+    assert [r.price for r in rows.collect()] == ["0.00", "0.01", "-1.01", "1.00", "99999999.99", None, "7.00"]
