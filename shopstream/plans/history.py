@@ -1,17 +1,13 @@
 """Jobs that bring newly landed files into the history and the warehouse.
 
-Landing files are validated and loaded once per run into a committed staging
-group (typed event rows partitioned by table, typed item rows, and the file
-ledger with each file's status).  The history is then the loaded monthly
-tables with every table that an accepted file reloads replaced as a whole --
-an anti-join on the table name against the (small) list of reloaded tables,
-plus the new rows.
+Landing files are checked and parsed once per run.  The history is then the
+loaded monthly tables with every table that an accepted file reloads replaced
+as a whole -- an anti-join on the table name against the (small) list of
+reloaded tables, plus the new rows.
 
 ``upsert_warehouse`` keeps the warehouse up to date incrementally: only event
-keys touched by removed or added rows, and only products that gained catalog
-rows, are recomputed; each applied batch of files is committed as one group,
-so a stop leaves the previous state current and a rerun applies the same
-files again without applying any twice.
+keys touched by removed or added rows, and only products that gained or lost
+catalog rows, are recomputed, and only months that change are written.
 """
 
 from __future__ import annotations
@@ -20,21 +16,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from shopstream.operators.dedup import collapse_bursts, keep_first
 from shopstream.operators.enrich import enrich
 from shopstream.operators.joins import broadcast_if_small, null_safe_condition
 from shopstream.operators.merge import has_template, merge_tables
-from shopstream.plans.landing import TYPED_EVENTS_TABLE, TYPED_ITEMS_TABLE, by_table
+from shopstream.plans.landing import TYPED_EVENTS_TABLE, TYPED_ITEMS_TABLE
 from shopstream.plans.warehouse import table_store
 from shopstream.schemas import (
     EVENT_COLUMNS,
     EVENT_KEY,
+    EVENT_SCHEMA,
     HISTORY_SCHEMA,
     ITEM_SCHEMA,
     ITEM_TABLE_COLUMNS,
-    LANDED_SCHEMA,
     MERGE_PATTERN,
     TEMPLATE_PATTERN,
     WAREHOUSE_COLUMNS,
@@ -42,26 +38,23 @@ from shopstream.schemas import (
 )
 from shopstream.session import prepare
 from shopstream.sources import landing as parse
+from shopstream.sources.store import TableStore, replace_partitions
 from shopstream.sources.tables import event_log, item_catalog, landing_lines
 
-STAGE = "landing_stage"
+CHECKED_FILES = "checked_files"
 HISTORY_TABLE = "history"
 WAREHOUSE_TABLE = "warehouse"
-UPSERT_STATE = "warehouse_state"
+UPSERT_STATE = "upsert_state"
+UPSERT_WAREHOUSE = "upsert_warehouse"
+UPSERT_TABLES = "upsert_tables"
 FRESH_FILES = "fresh_files"
-
-_FILES_SCHEMA = (
-    "folder string, file_name string, table_name string, data_lines bigint, "
-    "bad_lines bigint, first_bad_line bigint, accepted boolean"
-)
-_ITEM_ROWS_SCHEMA = "file_name string, line_no bigint, " + ", ".join(
-    f"{f.name} {f.dataType.simpleString()}" for f in ITEM_SCHEMA.fields
-)
+NEW_ROWS = "upsert_rows"
+CHANGED_MONTHS = "upsert_months"
 
 
 @dataclass
 class Landed:
-    """The committed result of loading the landing files once."""
+    """The result of checking the landing files once."""
 
     events: DataFrame  # typed customer rows of accepted files (LANDED_SCHEMA)
     items: DataFrame  # typed item rows of accepted files
@@ -79,29 +72,24 @@ class Landed:
 
 
 def stage_landing(spark: SparkSession, data_dir: str, only: DataFrame | None = None) -> Landed:
-    """Validate and load every landing file (or ``only`` some) once, committing rows and ledger together.
+    """Validate every landing file (or ``only`` some) once, and give the rows of those that load.
 
-    Rejected files are listed in the ledger with their first bad line and
-    contribute no rows.  Two accepted files naming the same table fail the job.
+    Lines are parsed and stored once, with the reason why a line is bad; rows
+    are filtered from them when they are read.  Rejected files are listed with
+    their first bad line and contribute no rows.  Two accepted files naming the
+    same table fail the job.
     """
     prepare(spark)
     lines = landing_lines(spark, data_dir)
     store = table_store(spark, data_dir)
     chosen = lines if only is None else lines.join(broadcast_if_small(only), ["folder", "file_name"], "left_semi")
-    # Parse every line once; the loads below read the stored typed columns.
     events = store.replace(TYPED_EVENTS_TABLE, parse.typed_lines(chosen, parse.CUSTOMER_FOLDER))
     items = store.replace(TYPED_ITEMS_TABLE, parse.typed_lines(chosen, parse.ITEM_FOLDER))
     judged = ["folder", "file_name", "line_no", "reason"]
-    tables = {
-        "events": by_table(parse.named_rows(events, lines)),
-        "items": parse.accepted_lines(items, parse.ITEM_FOLDER).select("file_name", "line_no", *ITEM_TABLE_COLUMNS),
-        "files": parse.landing_files(lines, events.select(judged).unionByName(items.select(judged))),
-    }
-    path = store.write_group(STAGE, tables, partition_by={"events": ["table_name"]})
     return Landed(
-        events=spark.read.schema(LANDED_SCHEMA).parquet(f"{path}/events").select(*LANDED_SCHEMA.names),
-        items=spark.read.schema(_ITEM_ROWS_SCHEMA).parquet(f"{path}/items"),
-        files=spark.read.schema(_FILES_SCHEMA).parquet(f"{path}/files"),
+        events=parse.named_rows(events, lines),
+        items=parse.accepted_lines(items, parse.ITEM_FOLDER).select("file_name", "line_no", *ITEM_TABLE_COLUMNS),
+        files=store.replace(CHECKED_FILES, parse.landing_files(lines, events.select(judged).unionByName(items.select(judged)))),
     )
 
 
@@ -176,31 +164,32 @@ def file_contents(lines: DataFrame) -> DataFrame:
     )
 
 
-def _state(store, path: str) -> dict[str, DataFrame]:
-    spark = store.spark
-    return {
-        "history": spark.read.schema(HISTORY_SCHEMA).parquet(f"{path}/history"),
-        "first": spark.read.schema(
-            "event_time timestamp, event_type string, product_id int, price decimal(10,2), "
-            "user_id bigint, user_session string"
-        ).parquet(f"{path}/first"),
-        "items": spark.read.schema(StructType([*ITEM_SCHEMA.fields, StructField("item_file", StringType())])).parquet(f"{path}/items"),
-        "warehouse": spark.read.schema(WAREHOUSE_SCHEMA).parquet(f"{path}/warehouse"),
-        "applied": spark.read.schema(_LEDGER).parquet(f"{path}/applied"),
-    }
-
-
-def _initial_state(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    history = event_log(spark, data_dir)
-    first = keep_first(merge_tables(history))
-    items = item_catalog(spark, data_dir)
-    return {
-        "history": history,
-        "first": first,
-        "items": items.withColumn("item_file", F.lit(None).cast("string")),
-        "warehouse": enrich(first, items).select(*WAREHOUSE_COLUMNS),
-        "applied": spark.createDataFrame([], _LEDGER),
-    }
+_DELIVERED = StructType([*EVENT_SCHEMA.fields, StructField("table_name", StringType()), StructField("content", LongType())])
+_BY_MONTH = StructType([*WAREHOUSE_SCHEMA.fields, StructField("kept", BooleanType()), StructField("month", StringType())])
+_ITEMS = StructType([*ITEM_SCHEMA.fields, StructField("item_file", StringType())])
+
+
+def _history(store: TableStore, loaded: DataFrame, applied: DataFrame) -> DataFrame:
+    """The ``loaded`` history with the tables of the accepted files in ``applied`` in place of older ones."""
+    files = applied.where(F.col("accepted") & (F.col("folder") == parse.CUSTOMER_FOLDER) & F.col("table_name").isNotNull())
+    current = broadcast_if_small(files.select("table_name", "content"))
+    rows = store.read_partitions(UPSERT_TABLES, _DELIVERED).join(current, ["table_name", "content"], "left_semi")
+    replaced = current.select(F.col("table_name").alias("src_file"))
+    return loaded.join(replaced, "src_file", "left_anti").select(*HISTORY_SCHEMA.names).union(rows.select(*EVENT_COLUMNS, "table_name"))
+
+
+def _replace_months(store: TableStore, rows: DataFrame, months: DataFrame) -> None:
+    """Write the rows of ``months`` in place of what the warehouse has for them.
+
+    Each month gets a marker row as well, so that one without rows is replaced too.
+    """
+    marks = months.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in WAREHOUSE_SCHEMA], F.lit(False).alias("kept"), "month")
+    rows = rows.join(months, "month", "left_semi").select(*WAREHOUSE_COLUMNS, F.lit(True).alias("kept"), "month")
+    store.replace_partitions(UPSERT_WAREHOUSE, rows.union(marks), "month")
+
+
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.select(*WAREHOUSE_COLUMNS, F.coalesce(F.date_format("event_time", "yyyy-MM"), F.lit("none")).alias("month"))
 
 
 def upsert_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,72 +201,62 @@ def upsert_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     are replaced; a file that is now rejected gives its table back to the loaded
     history.  Only event keys that lost or gained rows get their earliest event
     recomputed, and only products that lost or gained catalog rows are joined
-    again.  The whole batch (history, first events, items, warehouse, ledger) is
-    committed as one group.
+    again.
+
+    The warehouse is partitioned by month, and only months in which a row
+    changes are written.  Delivered tables are stored by content, beside those
+    that they replace, and the ledger comes last: after a stop, a rerun finds all
+    that it needs to apply the same files again.
     """
     prepare(spark)
-    store = table_store(spark, data_dir)
-    current = store.current_group(UPSERT_STATE)
-    if current is None:
-        current = store.write_group(UPSERT_STATE, _initial_state(spark, data_dir))
-    state = _state(store, current)
-    applied = state["applied"]
+    store, loaded = table_store(spark, data_dir), event_log(spark, data_dir)
+    if store.current_group(UPSERT_STATE) is None:
+        catalog = item_catalog(spark, data_dir)
+        rows = _with_month(enrich(keep_first(merge_tables(loaded)), catalog))
+        _replace_months(store, rows, rows.select("month").distinct())
+        items = catalog.withColumn("item_file", F.lit(None).cast("string"))
+        store.write_group(UPSERT_STATE, {"items": items, "applied": spark.createDataFrame([], _LEDGER)})
+    state = store.current_group(UPSERT_STATE)
+    applied = spark.read.schema(_LEDGER).parquet(f"{state}/applied")
+    items = spark.read.schema(_ITEMS).parquet(f"{state}/items")
+    warehouse = store.read_partitions(UPSERT_WAREHOUSE, _BY_MONTH).where("kept")
 
     contents = file_contents(landing_lines(spark, data_dir))
     known = broadcast_if_small(applied.select("folder", "file_name", "n_lines", "content"))
-    fresh = contents.join(known, ["folder", "file_name", "n_lines", "content"], "left_anti")
-    fresh = store.replace(FRESH_FILES, fresh)
+    fresh = store.replace(FRESH_FILES, contents.join(known, ["folder", "file_name", "n_lines", "content"], "left_anti"))
     if fresh.isEmpty():
-        return state["warehouse"]
+        return warehouse.select(*WAREHOUSE_COLUMNS)
     names = broadcast_if_small(fresh.select("folder", "file_name"))
     landed = stage_landing(spark, data_dir, only=names)
+    content = broadcast_if_small(fresh.where(F.col("folder") == parse.CUSTOMER_FOLDER).select("file_name", "content"))
+    delivered = landed.events.join(content, "file_name").select(*_DELIVERED.names)
+    replace_partitions(delivered, store.table_dir(UPSERT_TABLES), "table_name", "content")
 
-    # Tables that fresh files load into, or loaded into when they were last applied.
-    delivered = landed.reloaded_tables()
-    before = (
-        applied.join(names, ["folder", "file_name"], "left_semi")
-        .where(F.col("accepted") & (F.col("folder") == parse.CUSTOMER_FOLDER) & F.col("table_name").isNotNull())
-        .select(F.col("table_name").alias("src_file"))
-    )
-    returned = broadcast_if_small(before.join(delivered, "src_file", "left_anti").distinct())
-    changed = broadcast_if_small(delivered.union(before).distinct())
-    new_rows = landed.events.select(*EVENT_COLUMNS, F.col("table_name").alias("src_file")).unionByName(
-        event_log(spark, data_dir).join(returned, "src_file", "left_semi").select(*EVENT_COLUMNS, "src_file")
-    )
-    history = state["history"]
-    removed = history.join(changed, "src_file", "left_semi")
-    new_history = history.join(changed, "src_file", "left_anti").unionByName(new_rows)
-
+    statuses = fresh.join(landed.files.select("folder", "file_name", "table_name", "accepted"), ["folder", "file_name"])
+    ledger = applied.join(names, ["folder", "file_name"], "left_anti").unionByName(statuses)
+    before, after = _history(store, loaded, applied), _history(store, loaded, ledger)
     item_files = names.where(F.col("folder") == parse.ITEM_FOLDER).select(F.col("file_name").alias("item_file"))
-    old_items = state["items"].join(item_files, "item_file", "left_semi")
     new_items = landed.items.select(*ITEM_TABLE_COLUMNS, F.col("file_name").alias("item_file"))
-    items = state["items"].join(item_files, "item_file", "left_anti").unionByName(new_items)
-    catalog = items.select(*ITEM_TABLE_COLUMNS)
+    items_after = items.join(item_files, "item_file", "left_anti").unionByName(new_items)
 
-    if has_template(history) != has_template(new_history):
-        first = keep_first(merge_tables(new_history))
-        warehouse = enrich(first, catalog).select(*WAREHOUSE_COLUMNS)
+    if has_template(before) != has_template(after):
+        old, kept, events = warehouse, warehouse.limit(0), keep_first(merge_tables(after))
     else:
-        in_merge = F.col("src_file").like(MERGE_PATTERN)
-        touched = (
-            removed.where(in_merge).select(*EVENT_KEY)
-            .unionByName(new_rows.where(in_merge).select(*EVENT_KEY))
-            .distinct()
-        )
-        recomputed = keep_first(_key_semi(merge_tables(new_history), touched, "left_semi"))
-        first = _key_semi(state["first"], touched, "left_anti").unionByName(recomputed)
-
-        products = new_items.select("product_id").union(old_items.select("product_id")).where("product_id is not null").distinct()
-        kept = _key_semi(state["warehouse"], touched, "left_anti").join(products, "product_id", "left_anti")
-        redo = recomputed.unionByName(
-            _key_semi(state["first"], touched, "left_anti").join(products, "product_id", "left_semi")
-        )
-        warehouse = kept.unionByName(enrich(redo, catalog).select(*WAREHOUSE_COLUMNS))
-
-    statuses = fresh.join(landed.files.select("folder", "file_name", "table_name", "accepted"), ["folder", "file_name"])
-    ledger = applied.join(names, ["folder", "file_name"], "left_anti").unionByName(statuses)
-    path = store.write_group(
-        UPSERT_STATE,
-        {"history": new_history, "first": first, "items": items, "warehouse": warehouse, "applied": ledger},
-    )
-    return _state(store, path)["warehouse"]
+        changed = applied.join(names, ["folder", "file_name"], "left_semi").unionByName(statuses).where("accepted and table_name is not null")
+        changed = broadcast_if_small(changed.select(F.col("table_name").alias("src_file")).distinct())
+        in_merge = before.union(after).where(F.col("src_file").like(MERGE_PATTERN))
+        keys = in_merge.join(changed, "src_file", "left_semi").select(*EVENT_KEY).distinct()
+        products = items.join(item_files, "item_file", "left_semi").unionByName(new_items).select("product_id").where("product_id is not null").distinct()
+        others = _key_semi(warehouse, keys, "left_anti")
+        again = others.join(products, "product_id", "left_semi").select(*warehouse.columns)
+        old, kept = _key_semi(warehouse, keys, "left_semi").union(again), others.join(products, "product_id", "left_anti")
+        # A key has one event, which a product listed twice repeats.
+        events = keep_first(_key_semi(merge_tables(after), keys, "left_semi")).union(again.select(*EVENT_COLUMNS).distinct())
+
+    new = store.replace(NEW_ROWS, _with_month(enrich(events, items_after.select(*ITEM_TABLE_COLUMNS))))
+    rows = new.withColumn("more", F.lit(1)).union(old.select(*new.columns, F.lit(-1)))
+    months = rows.groupBy(*new.columns).agg(F.sum("more").alias("more")).where("more != 0").select("month").distinct()
+    months = store.replace(CHANGED_MONTHS, months)
+    _replace_months(store, kept.select(*new.columns).union(new), broadcast_if_small(months))
+    store.write_group(UPSERT_STATE, {"items": items_after, "applied": ledger})
+    return store.read_partitions(UPSERT_WAREHOUSE, _BY_MONTH).where("kept").select(*WAREHOUSE_COLUMNS)

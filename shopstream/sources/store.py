@@ -48,10 +48,10 @@ def _children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory())
 
 
-def replace_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Write ``df`` under ``path``; Spark replaces the partitions of ``column`` in it once all are written."""
+def replace_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    """Write ``df`` under ``path``; Spark replaces the partitions of ``columns`` in it once all are written."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(path)
+    writer.partitionBy(*columns).parquet(path)
 
 
 class TableStore:
@@ -116,32 +116,19 @@ class TableStore:
         return f"{self.table_dir(name)}/{_VERSION_PREFIX}{max(numbers, default=0) + 1:012d}-{uuid.uuid4().hex[:8]}"
 
     def write_group(self, name: str, tables: dict[str, DataFrame],
-                    partition_by: dict[str, list[str]] | None = None,
                     derived: Callable[[str], dict[str, DataFrame]] | None = None) -> str:
-        """Write several tables as one version of ``name``, committed together.
+        """Write several tables as one version of ``name``, which becomes current when all are written.
 
-        Each member is written to its own sub-folder; ``derived``, if given, is
-        called with the version path after those writes and returns further
-        members computed from the stored ones.  The version becomes current
-        only when the commit marker is written after all of them.
+        ``derived``, if given, is called with the version path after those writes
+        and returns further members computed from the stored ones.
         """
         path = self.new_version_path(name)
-        self._write_members(path, tables, partition_by)
-        if derived is not None:
-            self._write_members(path, derived(path), partition_by)
+        for more in (lambda path: tables, derived or (lambda path: {})):
+            for member, df in more(path).items():
+                df.write.mode("errorifexists").parquet(f"{path}/{member}")
         self.spark.range(1).write.mode("errorifexists").parquet(f"{path}/{_GROUP_MARKER}")
         return path
 
-    @staticmethod
-    def _write_members(path: str, tables: dict[str, DataFrame],
-                       partition_by: dict[str, list[str]] | None) -> None:
-        for member, df in tables.items():
-            writer = df.write.mode("errorifexists")
-            columns = (partition_by or {}).get(member)
-            if columns:
-                writer = writer.partitionBy(*columns)
-            writer.parquet(f"{path}/{member}")
-
     def current_group(self, name: str) -> str | None:
         """Path of the newest fully committed group version of ``name``, or None."""
         table_dir = self.table_dir(name)

@@ -134,3 +134,16 @@ def test_prices_are_rounded_once(spark):
     texts = ["0.00499999999999999999", "0.00500000000000000000", "-1.005", "1.00499999999999999999999999999999999999999", "99999999.994999", "99999999.995", "7"]
     rows = spark.createDataFrame([(t,) for t in texts], "price string").select(parse_price(F.col("price")).cast("string").alias("price"))
     assert [r.price for r in rows.collect()] == ["0.00", "0.01", "-1.01", "1.00", "99999999.99", None, "7.00"]
+
+
+def test_only_months_that_change_are_written(spark, scratch):
+    shop = Shop(spark, scratch)
+    shop.deliver({OCTOBER: OCT, ("customer", "data_2022_nov.csv"): NOV})
+    builds.upsert_warehouse(spark, scratch)
+    folder = builds.table_store(spark, scratch).table_dir(builds.UPSERT_WAREHOUSE)
+    files = lambda: {m: sorted(os.listdir(f"{folder}/{m}")) for m in os.listdir(folder) if m.startswith("month=")}
+    before = files()
+    shop.deliver({OCTOBER: OCT, ("customer", "data_2022_nov.csv"): NOV, ("customer", "data_2023_jan.csv"): JAN})
+    assert bag(builds.upsert_warehouse(spark, scratch)) == bag(builds.build_warehouse(spark, scratch))
+    after = files()
+    assert [m for m in after if after[m] != before.get(m)] == ["month=2023-01"]
