@@ -21,7 +21,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from shopstream.operators.dedup import collapse_bursts, keep_first
 from shopstream.operators.enrich import enrich
 from shopstream.operators.joins import broadcast_if_small, null_safe_condition
-from shopstream.operators.merge import has_template, merge_tables
+from shopstream.operators.merge import has_template, merge_tables, table_list
 from shopstream.plans.landing import TYPED_EVENTS_TABLE, TYPED_ITEMS_TABLE
 from shopstream.plans.warehouse import table_store
 from shopstream.schemas import (
@@ -119,6 +119,22 @@ def reload_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(HISTORY_TABLE, HISTORY_SCHEMA).select(*HISTORY_SCHEMA.names)
 
 
+def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What tables delivered again would change in the history: events whose number of rows differs.
+
+    Only tables that are in the history and in an accepted file are compared; the
+    history stays as it is.
+    """
+    landed, history = stage_landing(spark, data_dir), event_log(spark, data_dir)
+    again = broadcast_if_small(landed.reloaded_tables().join(table_list(history).toDF("src_file"), "src_file", "left_semi"))
+    event = [F.col("src_file").alias("table_name"), *EVENT_COLUMNS]
+    old = history.join(again, "src_file", "left_semi").select(*event, F.lit(1).alias("old"), F.lit(0).alias("new"))
+    rows = landed.events.withColumnRenamed("table_name", "src_file").join(again, "src_file", "left_semi")
+    both = old.union(rows.select(*event, F.lit(0), F.lit(1)))
+    counts = both.groupBy("table_name", *EVENT_COLUMNS).agg(F.sum("old").alias("old_rows"), F.sum("new").alias("new_rows"))
+    return counts.where("old_rows != new_rows")
+
+
 def _build(spark: SparkSession, data_dir: str, bursts: bool) -> DataFrame:
     landed = stage_landing(spark, data_dir)
     history = replace_tables(event_log(spark, data_dir), landed)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstream.operators import shoppers
+from shopstream.operators import audience, journeys, shoppers
 from shopstream.operators.segments import purchase_habits, segment
 from shopstream.plans.quality import heaviest_users
-from shopstream.plans.warehouse import deduplicated, merged, table_store
+from shopstream.plans.warehouse import burst_collapsed, deduplicated, merged, table_store
 from shopstream.session import prepare
 from shopstream.sources.tables import event_log
 
@@ -47,3 +47,24 @@ def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buying customers in four segments by recency, frequency and value of purchases, for targeted offers."""
     store = table_store(spark, data_dir)
     return segment(store.replace("purchase_habits", purchase_habits(deduplicated(spark, data_dir))))
+
+
+def build_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's visits, cut at half-hour pauses, with or without a session, for reports on sales per visit."""
+    return journeys.visits(burst_collapsed(spark, data_dir))
+
+
+def purchase_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most common orders of steps that lead sessions to their first purchase."""
+    return journeys.purchase_paths(merged(spark, data_dir))
+
+
+def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's price periods, to look up what it cost at any moment."""
+    return journeys.price_periods(merged(spark, data_dir))
+
+
+def rolling_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day, an estimate of the distinct buyers of the last 30 days, from stored daily summaries."""
+    daily = table_store(spark, data_dir).replace("daily_buyers", audience.daily_buyers(deduplicated(spark, data_dir)))
+    return audience.buyers_of_last_days(daily, days=30)
