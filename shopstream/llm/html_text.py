@@ -10,6 +10,7 @@ the article, and all of its lines are returned, dense or not.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -30,15 +31,19 @@ _CONTAINERS = frozenset(
 )
 _LANDMARKS = frozenset(["article", "main"])
 _NEVER_TEXT = frozenset(
-    "aside button dialog footer form header iframe menu nav noscript object select svg template textarea title".split()
+    "aside button dialog footer header iframe menu nav noscript object select svg template textarea title".split()
 )
+#: An opening or closing tag of one of those.
+_NEVER_TEXT_TAG = re.compile(rf"<(/?)({'|'.join(sorted(_NEVER_TEXT))})(?![-\w])", re.IGNORECASE)
+#: Where an article begins, so that what was left open before it has ended.
+_BEGINNINGS = frozenset(["article", "main", "h1"])
 #: Names in class, id or role that mark what isn't part of an article.
 _ASIDE = (
     r"ad|ads|advert\w*|adsense|banner|breadcrumbs?|complementary|contentinfo|footer|header|masthead|menu\w*|modal|nav\w*|newsletter|"
     r"notification|pagination|popup|promo\w*|recommend\w*|related|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget"
 )
 #: The same for parts that may well be longer than the article.
-_LONG_ASIDE = r"comments?|disqus|repl(?:y|ies)|respond|cookies?|consent|gdpr|disclaimer|notice\w*"
+_LONG_ASIDE = r"comments?|comment-?(?:list|area|section)|cookie-?(?:bar|banner|notice|consent)|disqus|repl(?:y|ies)|respond|cookies?|consent|gdpr|disclaimer|notice\w*"
 #: What such names are combined with; with any other word ("has-sidebar", "category-social") they say something else.
 _BESIDE = (
     r"area|article|bar|block|body|bottom|box|buttons?|container|entry|form|icons?|image|inner|items?|left|links?|list|main|page|panel|post|posts|"
@@ -58,6 +63,10 @@ _SMOOTHING = np.exp(-0.5 * (np.arange(-3, 4) / 0.6) ** 2)
 _NEARLY_ALL = 0.9
 
 
+def _named(attrs: list[tuple[str, str | None]]) -> str:
+    return " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
+
+
 class _Line(NamedTuple):
     place: int  # number of the innermost container
     text: str
@@ -77,7 +86,10 @@ class _Page(HTMLParser):
         self.around = [0]
         self.landmarks = [0]  # outermost article or main that each container is in, or 0
         self.asides: dict[int, bool] = {}  # containers named like asides, and whether like long ones
+        self.unclosed: Counter[str] = Counter()  # elements without text of the article that the page never closes
         self._open: list[tuple[str, int, bool]] = []  # tag, container, whether text in it is left out
+        self._open_tags: Counter[str] = Counter()
+        self._aside_block = False
         self._parts: list[str] = []
         self._tags = self._linked = 0
         self._in_link = False
@@ -85,11 +97,23 @@ class _Page(HTMLParser):
     def _end_line(self) -> None:
         text = " ".join("".join(self._parts).split())
         place, left_out = self._open[-1][1:] if self._open else (0, False)
-        if text and not left_out:
+        if text and not left_out and not self._aside_block:
             self.lines.append(_Line(place, text, self._tags, self._linked))
         if self._parts:
             self._tags = self._linked = 0
-        self._parts = []
+        self._parts, self._aside_block = [], False
+
+    def _close_from(self, depth: int) -> None:
+        self._open_tags.subtract(x[0] for x in self._open[depth:])
+        del self._open[depth:]
+
+    def _end_unclosed(self) -> None:
+        """End the elements around an article that would otherwise swallow it."""
+        for depth, (tag, _, _) in enumerate(self._open):
+            if self.unclosed[tag] > 0:
+                self.unclosed[tag] -= 1
+                self._close_from(depth)
+                return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS or tag in _NEVER_TEXT:
@@ -99,18 +123,28 @@ class _Page(HTMLParser):
         elif tag == "a":
             self._in_link = True
         self._tags += 1
+        if tag in _BEGINNINGS and self.unclosed:
+            self._end_unclosed()
         if tag not in _CONTAINERS:
+            if tag in _BLOCKS:
+                named = _named(attrs)
+                self._aside_block = bool(named and (_LONG_ASIDE_NAMES.search(named) or _ASIDE_NAMES.search(named)))
             return
         around, left_out = self._open[-1][1:] if self._open else (0, False)
         place = len(self.around)
         self.around.append(around)
         self.landmarks.append(self.landmarks[around] or (place if tag in _LANDMARKS else 0))
         # An article inside of another may be a comment on it; others are articles whatever their name.
-        if tag in _MARKED or tag == "article" and any(x[0] == "article" for x in self._open):
-            named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
+        if tag in _MARKED or tag == "article" and self._open_tags["article"] > 0:
+            named = _named(attrs)
             if named and (long := bool(_LONG_ASIDE_NAMES.search(named)) or _ASIDE_NAMES.search(named)):
                 self.asides[place] = long is True
-        self._open.append((tag, place, left_out or tag in _NEVER_TEXT))
+        elif tag == "form":
+            self.asides[place] = False  # some pages are one form
+        # The header of an article holds its headline.
+        never = tag in _NEVER_TEXT and not (tag == "header" and self.landmarks[around])
+        self._open.append((tag, place, left_out or never))
+        self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS or tag in _NEVER_TEXT:
@@ -118,11 +152,11 @@ class _Page(HTMLParser):
         elif tag == "a":
             self._in_link = False
         self._tags += 1
-        if tag in _CONTAINERS:
-            for depth in range(len(self._open) - 1, -1, -1):
-                if self._open[depth][0] == tag:
-                    del self._open[depth:]  # with whatever was left open inside
-                    break
+        if self._open_tags[tag] > 0:
+            depth = len(self._open) - 1
+            while self._open[depth][0] != tag:
+                depth -= 1
+            self._close_from(depth)  # with whatever was left open inside
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -224,8 +258,21 @@ def article_lines(page: _Page) -> list[_Line]:
 
 
 def main_text(html: str) -> str:
-    """The article's blocks in page order, with an empty line between them; empty if there is none."""
+    """The article's blocks in page order, with an empty line between them; empty if there is none.
+
+    Time grows with the length of the page, also for pages with tags or elements
+    that are never closed.
+    """
+    # A tag or comment that never ends would have the parser search the rest of the page, again for each of them.
+    html = html.replace("<![", "<!")
+    end = html.rfind("-->") + 1
+    html = html[:end] + html[end:].replace("<!--", "")
+    end = html.rfind(">") + 1
+    html = html[:end] + re.split(r"<(?=[A-Za-z/!?])", html[end:], maxsplit=1)[0]
     page = _Page()
+    for closing, tag in _NEVER_TEXT_TAG.findall(html):
+        page.unclosed[tag.lower()] += -1 if closing else 1
+    page.unclosed = +page.unclosed
     page.feed(html)
     page.close()
     return "\n\n".join(x.text for x in article_lines(page))

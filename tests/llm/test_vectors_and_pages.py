@@ -1,10 +1,13 @@
 """Exact vector search against brute force, and main text of made-up pages."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shopstream.llm import html_text, vector_search
+from shopstream.llm.html_text import main_text
 
 
 @pytest.mark.parametrize("scale", [500, 2**27])
@@ -91,3 +94,30 @@ def test_long_page_is_kept_whole():
     blocks = [f"{i} {LONG}" for i in range(20_000)]
     page = "<body><article>" + "".join(f"<p>{b}</p>" for b in blocks)
     assert html_text.main_text(page) == "\n\n".join(blocks)
+
+
+# Made-up pages: the article must come out whole, the rest not at all.
+ARTICLE = "<h1>A headline</h1>" + "".join(f"<p>Sentence {i} of the article, with some more words.</p>" for i in range(8))
+TEXT = "\n\n".join(["A headline", *(f"Sentence {i} of the article, with some more words." for i in range(8))])
+
+
+@pytest.mark.parametrize("page", [
+    f"<body><form id='page'><div id='content'>{ARTICLE}</div></form></body>",
+    f"<nav><ul><li><a href='x'>Menu</a></ul><main>{ARTICLE}</main>",
+    f"<nav><a href='x'>Menu</a><div>{ARTICLE}</div>",
+    f"<form action='find'>Search here</form><article>{ARTICLE}</article>",
+    f"<header>Site</header><article><header>{ARTICLE.replace('<p>', '</header><p>', 1)}</article>",
+    f"<article>{ARTICLE}<p class='advert'>Buy</p><p class='cookie-notice'>Cookies</p><ol class='commentlist'><li>Nice</ol></article>",
+])
+def test_the_article_comes_out_whole(page):
+    assert main_text(page) == TEXT
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<!--x>", "<![x>", "<div></nav>", "<article>", "<a href='"])
+def test_time_grows_with_the_length_of_malformed_pages(piece):
+    def seconds(times):
+        start = time.process_time()
+        main_text(piece * times)
+        return time.process_time() - start
+
+    assert seconds(80_000) < 8 * seconds(20_000) + 0.5
