@@ -207,8 +207,6 @@ def _pieces(text: Column, kind: Kind, use: Callable[[Column, Column], Column], o
 
 def _spans_of(text: Column, number: int, kind: Kind) -> Column:
     def locate(gaps: Column, matches: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-
         def step(state: Column, piece: Column) -> Column:
             gap, match = piece["gap"], piece["match"]
             begin = state["at"] + F.length(gap)
@@ -225,13 +223,23 @@ def _spans_of(text: Column, number: int, kind: Kind) -> Column:
                 found = F.array(span(begin, end))
             return F.struct(end.alias("at"), F.when(counts, F.concat(state["spans"], found)).otherwise(state["spans"]).alias("spans"))
 
+        def run(state: Column, pieces: Column) -> Column:
+            begin = F.struct(state["at"].alias("at"), F.array().cast(_SPANS).alias("spans"))
+            done = F.aggregate(pieces, begin, step)
+            return _bound(done, lambda end: F.struct(end["at"].alias("at"), F.concat(state["runs"], F.array(end["spans"])).alias("runs")))
+
+        # Each step copies the list so far, so lists are kept short: first those of runs, then one of all runs.
         zipped = F.zip_with(gaps, matches, lambda g, m: F.struct(g.alias("gap"), m.alias("match")))
-        return F.aggregate(zipped, start, step, lambda state: state["spans"])
+        runs = lambda pieces: F.transform(F.sequence(F.lit(1), F.size(pieces), F.lit(_RUN)), lambda i: F.slice(pieces, i, F.lit(_RUN)))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("runs"))
+        return F.aggregate(_bound(zipped, runs), start, run, lambda state: F.flatten(state["runs"]))
 
     return _pieces(text, kind, locate, F.array().cast(_SPANS))
 
 
 _SPANS = "array<struct<start:int,kind:int,end:int,score:double>>"
+#: Matches that are looked at in one run.
+_RUN = 200
 
 
 def find_spans(text: Column) -> Column:

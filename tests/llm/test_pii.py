@@ -111,3 +111,10 @@ def test_masking_keeps_the_rest_of_the_text(spark):
 def test_plan_runs_no_python(spark):
     df = spark.createDataFrame([("x",)], "text string").select(pii.find_spans(F.col("text")), pii.mask(F.col("text")))
     assert "Python" not in df._jdf.queryExecution().toString()
+
+
+def test_every_match_of_a_long_text_is_placed(spark):
+    # Made-up addresses, more than are looked at in one run.
+    text = "".join(f"to u{i}@mail.org, " for i in range(2 * pii._RUN + 7))
+    found = spark.createDataFrame([(text,)], "text string").select(pii.find_spans(F.col("text")).alias("found")).first().found
+    assert [text[s.start : s.end] for s in found] == [f"u{i}@mail.org" for i in range(2 * pii._RUN + 7)]
