@@ -37,16 +37,22 @@ def best_fit(sizes: np.ndarray, sources: np.ndarray, clusters: np.ndarray, capac
     order: list[tuple[int, int]] = []  # room left and number of each open bin
     held: list[list[int]] = []  # bitmaps of each bin: clusters, sources
     bins = [0] * len(sizes)
+    copies, ended = None, {}  # size and cluster of the last document, and where the search for each source of such ended
     for i in np.lexsort((clusters, -sizes)).tolist():
         size, place = int(sizes[i]), int(sources[i]) * per_source
         cluster = 1 << int(bits[clusters[i]]) if members[clusters[i]] > 1 else 0
         full = 1 << place + per_source - 1
-        at = bisect_left(order, (size, -1))
+        # Copies of one text come one after another; what was passed over for one is no use for the next of its source.
+        if copies != (size, clusters[i]):
+            copies, ended = (size, clusters[i]), {}
+        at = bisect_left(order, ended.get(place, (size, -1)))
         while at < len(order) and (held[order[at][1]][0] & cluster or held[order[at][1]][1] & full):
             at += 1
         if at < len(order):
+            ended[place] = order[at]
             room, bins[i] = order.pop(at)
         else:
+            ended[place] = (capacity, len(held))
             room, bins[i] = capacity, len(held)
             held.append([0, 0])
         bitmaps = held[bins[i]]

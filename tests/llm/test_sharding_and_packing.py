@@ -1,6 +1,7 @@
 """Shards hold every row once in random order; packed sequences keep to size and conflicts."""
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -100,3 +101,13 @@ def test_near_copies_never_share_a_sequence(spark, scratch):
     copies = [r.bin_id for r in packed if r.n_words and (r.doc_id is None or r.doc_id < 7)]
     assert len(copies) == len(set(copies)) == 9
     assert len({r.bin_id for r in packed if r.n_words}) == 9
+
+
+def test_many_copies_of_one_text_take_time_in_proportion():
+    def seconds(copies):
+        start = time.process_time()
+        bins = packing.best_fit(np.full(copies, 10), np.arange(copies) % 50, np.zeros(copies, int), capacity=2048, per_source=4)
+        assert len(set(bins)) == copies
+        return time.process_time() - start
+
+    assert seconds(40_000) < 8 * seconds(10_000) + 0.5
