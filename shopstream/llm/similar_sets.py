@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate, chain
+from itertools import chain
 from math import ceil
 
 import numpy as np
@@ -42,16 +42,26 @@ MOST_SHINGLES = 4_000_000
 _CHUNK_ROWS = 10_000
 
 
-def shingle_set(text: bytes, words: int = 3) -> np.ndarray:
+class _WordHashes(dict):
+    """Hash of each word, worked out when it is first seen."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = xxhash.xxh64_intdigest(word)
+        return self[word]
+
+
+def shingle_set(text: bytes, words: int, hashes: _WordHashes) -> np.ndarray:
     """Sorted hashes of the distinct shingles of a text; with fewer words, of all of them as one."""
     found = text.lower().split()
     if not found:
         return np.empty(0, np.int64)
-    joined = b" ".join(found)
-    starts = [0, *accumulate(len(w) + 1 for w in found)]
-    ends = starts[words:] or starts[-1:]
-    hashes = np.fromiter((xxhash.xxh64_intdigest(joined[a : b - 1]) for a, b in zip(starts, ends)), np.uint64, len(ends))
-    return np.unique(hashes.view(np.int64))
+    of_words = np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found))
+    words = min(words, len(found))
+    shingles = np.zeros(len(found) - words + 1, np.uint64)
+    for i in range(words):  # the order and the number of words count
+        shingles = (shingles ^ of_words[i : i + len(shingles)]) * np.uint64(0x9E3779B97F4A7C15)
+        shingles ^= shingles >> np.uint64(29)
+    return np.unique(shingles.view(np.int64))
 
 
 def _key(shingles: np.ndarray) -> int | None:
@@ -60,7 +70,8 @@ def _key(shingles: np.ndarray) -> int | None:
 
 
 def _sets(batch: pa.RecordBatch, words: int) -> list[np.ndarray]:
-    return [shingle_set(t.as_py() or b"", words) for t in batch.column("text").cast(pa.large_binary())]
+    hashes = _WordHashes()
+    return [shingle_set(t.as_py() or b"", words, hashes) for t in batch.column("text").cast(pa.large_binary())]
 
 
 def document_sets(docs: DataFrame, words: int) -> DataFrame:
