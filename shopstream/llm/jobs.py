@@ -117,7 +117,7 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the training mix takes of every document, with its source's size and target."""
     drawn, targets = mixing.mix(read_table(prepare(spark), data_dir, "documents"), MIX_WEIGHTS)
-    taken = drawn.groupBy("doc_id", "text_key", "source", "size").agg(
+    taken = drawn.groupBy("doc_id", "text_key", "source", "copy", "size").agg(
         F.coalesce(F.sum(F.col("to_word") - F.col("from_word")), F.lit(0)).alias("taken")
     )
     of = if_small(targets.select(F.col("source").alias("of_source"), "source_size", "target"))

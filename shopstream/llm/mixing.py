@@ -130,16 +130,21 @@ def draw_slots(targets: DataFrame, seed: int, block_words: int = BLOCK_WORDS, sh
 
 
 def lay_out(docs: DataFrame) -> DataFrame:
-    """Distinct documents with ``size`` and ``first``, the place of their first word among their source's words.
+    """All documents with ``size`` and ``first``, the place of their first word among their source's words.
 
-    A source's documents are ordered within stretches that one task can sort;
-    each stretch begins where those before it end.
+    Rows equal in doc_id, source and text are told apart by ``copy``, from 0 to
+    ``copies`` - 1.  A source's documents are ordered within stretches that one
+    task can sort; each stretch begins where those before it end.
     """
     rows = computed_once(
-        docs.groupBy("doc_id", "source", F.xxhash64("text").alias("text_key")).agg(F.max(word_count(F.col("text"))).alias("size"))
+        docs.groupBy("doc_id", "source", F.xxhash64("text").alias("text_key"))
+        .agg(F.max(word_count(F.col("text"))).alias("size"), F.count("*").alias("copies"))
+        # in two steps, so that no array grows with the number of copies
+        .withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1, F.lit(_STRETCH_ROWS).cast("long"))))
+        .withColumn("copy", F.explode(F.sequence("copy", F.least(F.col("copy") + _STRETCH_ROWS, "copies") - 1)))
     )
     stretches = rows.count() // _STRETCH_ROWS + 1
-    rows = rows.withColumn("stretch", F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(stretches)))
+    rows = rows.withColumn("stretch", F.pmod(F.xxhash64("doc_id", "text_key", "copy"), F.lit(stretches)))
     before = Window.partitionBy("source").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     begins = (
         rows.groupBy("source", "stretch")
@@ -150,12 +155,12 @@ def lay_out(docs: DataFrame) -> DataFrame:
             F.coalesce(F.sum("words").over(before), F.lit(0)).alias("begin"),
         )
     )
-    within = Window.partitionBy("source", "stretch").orderBy("doc_id", "text_key").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "stretch").orderBy("doc_id", "text_key", "copy").rowsBetween(Window.unboundedPreceding, -1)
     same = F.col("source").eqNullSafe(F.col("of_source")) & (F.col("stretch") == F.col("of_stretch"))
     return (
         rows.withColumn("inside", F.coalesce(F.sum("size").over(within), F.lit(0)))
         .join(if_small(begins), same)
-        .select("doc_id", "text_key", "source", "size", (F.col("begin") + F.col("inside")).alias("first"))
+        .select("doc_id", "text_key", "source", "copy", "copies", "size", (F.col("begin") + F.col("inside")).alias("first"))
     )
 
 
@@ -163,11 +168,12 @@ def mix(docs: DataFrame, weights: Sequence[int], seed: int = 0, block_words: int
     """What the mix takes of each document, and the targets of the sources.
 
     First table: a row for each slot that a document has words in, with
-    ``doc_id``, ``text_key`` (a hash of the text), ``source``, ``size``,
-    ``shard``, ``epoch``, ``from_word`` and ``to_word`` (exclusive).  Documents
-    of which nothing is taken, such as empty ones, have one row without a slot.
-    Rows equal in doc_id, source and text count as one document; a missing
-    source is a source.  The same documents and seed give the same mix.
+    ``doc_id``, ``text_key`` (a hash of the text), ``source``, ``copy``,
+    ``copies``, ``size``, ``shard``, ``epoch``, ``from_word`` and ``to_word``
+    (exclusive).  Documents of which nothing is taken, such as empty ones, have
+    one row without a slot.  Repeated rows are documents of their own, numbered
+    by ``copy``; a missing source is a source.  The same documents and seed give
+    the same mix.
     """
     laid = computed_once(lay_out(docs))
     targets = computed_once(source_targets(laid, weights))
@@ -184,7 +190,7 @@ def mix(docs: DataFrame, weights: Sequence[int], seed: int = 0, block_words: int
         .withColumn("to_word", end)
         .withColumn("used", F.col("shard").isNotNull() & (F.col("to_word") > F.col("from_word")))
         .select(
-            "doc_id", "text_key", "source", "size",
+            "doc_id", "text_key", "source", "copy", "copies", "size",
             *[F.when(F.col("used"), F.col(c)).alias(c) for c in ("shard", "epoch", "from_word", "to_word")],
         )
     )
@@ -196,22 +202,24 @@ def mixed_documents(docs: DataFrame, weights: Sequence[int], seed: int = 0) -> D
 
     A document taken several times has several rows.  One taken whole keeps its
     text; of others, each row has a passage.  ``n_chars``, if present, follows.
+    Of rows equal in doc_id, source and text, one lends its other columns to all.
     """
     drawn, _ = mix(docs, weights, seed)
     keys = ["doc_id", "text_key", "source"]
     parts = F.array_sort(F.collect_list(F.struct("from_word", "to_word")))
     taken = (
         drawn.where("to_word is not null")
-        .groupBy(*keys, "size", "epoch")
+        .groupBy(*keys, "copy", "copies", "size", "epoch")
         .agg(F.sum(F.col("to_word") - F.col("from_word")).alias("words"), parts.alias("parts"))
         .select(
             *[F.col(k).alias(f"taken_{k}") for k in keys],
+            (F.col("copies") > 1).alias("repeated"),
             (F.col("words") == F.col("size")).alias("whole"),
             F.explode(F.when(F.col("words") == F.col("size"), F.slice("parts", 1, 1)).otherwise(F.col("parts"))).alias("part"),
         )
     )
     names = docs.columns
-    rows = docs.select(F.struct(*names).alias("doc"))
+    rows = lambda df: df.select(F.struct(*names).alias("doc"))
     same = (
         F.col("doc.doc_id").eqNullSafe(F.col("taken_doc_id"))
         & F.col("doc.source").eqNullSafe(F.col("taken_source"))
@@ -220,7 +228,12 @@ def mixed_documents(docs: DataFrame, weights: Sequence[int], seed: int = 0) -> D
     words = F.regexp_extract_all("doc.text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
     passage = F.array_join(F.slice(words, F.col("part.from_word") + 1, F.col("part.to_word") - F.col("part.from_word")), "")
     text = F.when(F.col("whole"), F.col("doc.text")).otherwise(F.regexp_replace(passage, r"[\x20\x09-\x0D]+$", ""))
-    joined = rows.join(taken, same).withColumn("taken_text", text)
+    if drawn.where("copies > 1").isEmpty():
+        joined = rows(docs).join(taken, same)
+    else:
+        repeats = rows(docs).join(taken.where("repeated"), same, "left_semi").select("doc.*").dropDuplicates(["doc_id", "source", "text"])
+        joined = rows(docs).join(taken.where("not repeated"), same).union(rows(repeats).join(taken.where("repeated"), same))
+    joined = joined.withColumn("taken_text", text)
     changed = {"text": F.col("taken_text")}
     if "n_chars" in names:
         changed["n_chars"] = F.length("taken_text").cast(docs.schema["n_chars"].dataType)

@@ -25,8 +25,10 @@ SIGNALS = {
 #: A limit lies this many times the distance from lower quartile to median above the median.
 #: Junk lies above the median, so it doesn't widen that distance, however much there is.
 SPREADS = 6
-#: Groups with fewer rows take the limits of their language; languages with fewer, those of all rows.
-LEAST_ROWS = 100
+#: Few rows say little about what is usual.  So a group's limits are drawn towards those of its
+#: language, and a language's towards those of all rows; each time a group grows by this many rows,
+#: the pull halves.
+HALVING_ROWS = 20
 _SKETCH_SIZE = 400
 
 
@@ -63,16 +65,17 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
         )
         for level, df in levels.items()
     )
+    pull = lambda level: F.pow(F.lit(0.5), F.col(f"{level}.rows") / HALVING_ROWS)
+    drawn = lambda level, signal, wider: F.col(f"{level}.{signal}") * (1 - pull(level)) + wider * pull(level)
     return (
         own.join(language, F.col("lang").eqNullSafe(F.col("of_lang")))
         .join(F.broadcast(everything))  # a single row
         .select(
             "lang",
             "source",
-            F.when(F.col("own.rows") >= LEAST_ROWS, F.col("own"))
-            .when(F.col("language.rows") >= LEAST_ROWS, F.col("language"))
-            .otherwise(F.col("all"))
-            .alias("limits"),
+            F.struct(
+                *[drawn("own", s, drawn("language", s, F.col(f"all.{s}"))).alias(s) for s in SIGNALS]
+            ).alias("limits"),
         )
     )
 

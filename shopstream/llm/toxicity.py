@@ -4,8 +4,9 @@ The lexicon holds beginnings of words and learns its weights from labelled
 documents, so inflected forms count without being listed.  Texts are folded
 first: letters of other scripts that look Latin, and digits or signs that stand
 in for letters, become the letters they imitate.  One Aho-Corasick automaton
-finds all entries in a single pass over the whole text; harmless phrases shield
-the words inside them.  The weights found are set against the text's length.
+finds all entries in a single pass over the whole text; harmless phrases, learned
+from clean documents, shield the words inside them.  The weights found are set
+against the text's length.
 """
 
 from __future__ import annotations
@@ -24,11 +25,8 @@ from shopstream.llm import logistic
 from shopstream.llm.near_duplicates import near_duplicate_groups
 from shopstream.llm.shared import held_out, labelled_sample
 
-#: Labelled documents to learn from and entries in the lexicon, at most.
+#: Labelled documents to learn from, at most.
 MOST_LABELLED = 30_000
-MOST_ENTRIES = 20_000
-#: Phrases in which a listed word does no harm.
-HARMLESS = ("trash can", "trash bin", "trash bag", "clown fish", "disgusting weather", "stupid mistake of mine")
 
 # Characters and the Latin letters they imitate: Cyrillic, Greek, digits and signs.
 _LOOKS = "аеорсухіѕјкмтвнԁɡ" + "αορνικτυχε" + "0134578@$"
@@ -36,6 +34,8 @@ _LIKE = "aeopcyxisjkmtbhdg" + "aopviktuxe" + "oieastbas"
 _FOLD = str.maketrans(_LOOKS, _LIKE, "­​‌‍⁠﻿")
 _FOLD |= {0xFF41 + i: chr(97 + i) for i in range(26)}  # full-width letters
 _LETTERS = re.compile(r"[^\W\d_]+")
+_PAIRS = re.compile(r"\b(?=([^\W\d_]+) ([^\W\d_]+)\b)")
+#: Letters of a word beginning.  Shorter words are entries as a whole.
 _STEM = range(4, 11)
 
 
@@ -44,8 +44,34 @@ def fold(text: str) -> str:
     return text.lower().translate(_FOLD)
 
 
+def _entries(word: str) -> list[str]:
+    """Entries that would match a folded word."""
+    return [word[:n] for n in _STEM if len(word) >= n] if len(word) >= _STEM.start else [word] * (len(word) > 1)
+
+
 def _stems(text: str) -> set[str]:
-    return {word[:n] for word in set(_LETTERS.findall(fold(text))) for n in _STEM if len(word) >= n}
+    return {entry for word in set(_LETTERS.findall(fold(text))) for entry in _entries(word)}
+
+
+def _count_documents(sample: DataFrame, label: str, features: Callable[[str], set[str]]) -> DataFrame:
+    """Clean and toxic documents of ``sample`` that have each feature: ``feature``, ``clean``, ``toxic``."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = (Counter(), Counter())
+        for batch in batches:
+            for text, toxic in zip(batch.column("text").to_pylist(), batch.column(label).to_pylist()):
+                seen[toxic >= 0.5].update(features(text or ""))
+        found = list(seen[0] | seen[1])
+        for at in range(0, len(found), 50_000):
+            part = found[at : at + 50_000]
+            yield pa.RecordBatch.from_arrays([pa.array(part), *(pa.array([s[x] for x in part], pa.int64()) for s in seen)], names=["feature", "clean", "toxic"])
+
+    return (
+        sample.select("text", label)
+        .mapInArrow(count, "feature string, clean long, toxic long")
+        .groupBy("feature")
+        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    )
 
 
 def learn_lexicon(sample: DataFrame, label: str = "toxic") -> dict[str, float]:
@@ -55,16 +81,6 @@ def learn_lexicon(sample: DataFrame, label: str = "toxic") -> dict[str, float]:
     do not make an entry.
     """
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = (Counter(), Counter())
-        for batch in batches:
-            for text, toxic in zip(batch.column("text").to_pylist(), batch.column(label).to_pylist()):
-                seen[toxic >= 0.5].update(_stems(text or ""))
-        stems = list(seen[0] | seen[1])
-        for at in range(0, len(stems), 50_000):
-            part = stems[at : at + 50_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part), *(pa.array([s[x] for x in part], pa.int64()) for s in seen)], names=["stem", "clean", "toxic"])
-
     totals = sample.agg(F.sum(label), F.count("*")).first()
     toxic, rows = totals[0] or 0.0, totals[1]
     if not 0 < toxic < rows:
@@ -72,20 +88,28 @@ def learn_lexicon(sample: DataFrame, label: str = "toxic") -> dict[str, float]:
     drawn, odds = 10.0, toxic / (rows - toxic)
     weight = F.log((F.col("toxic") + drawn * toxic / rows) / (F.col("clean") + drawn * (1 - toxic / rows)) / odds)
     found = (
-        sample.select("text", label)
-        .mapInArrow(count, "stem string, clean long, toxic long")
-        .groupBy("stem")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        _count_documents(sample, label, _stems)
         .where("toxic >= 5")
         .withColumn("weight", weight)
         .where("weight >= 1.2")
-        .orderBy(F.desc(F.col("weight") * F.col("toxic")), "stem")
-        .limit(MOST_ENTRIES)
-        .collect()
+        .collect()  # no more than the words of the sample
     )
-    counts = {r.stem: (r.clean, r.toxic) for r in found}
-    covered = {s[:-1] for s, seen in counts.items() if counts.get(s[:-1]) == seen}  # the longer one says more
-    return {r.stem: r.weight for r in found if r.stem not in covered}
+    counts = {r.feature: (r.clean, r.toxic) for r in found}
+    longer = (s for s in counts if len(s) > _STEM.start)
+    covered = {s[:-1] for s in longer if counts.get(s[:-1]) == counts[s]}  # the longer one says more
+    return {r.feature: r.weight for r in found if r.feature not in covered}
+
+
+def learn_harmless(sample: DataFrame, lexicon: dict[str, float], label: str = "toxic") -> list[str]:
+    """Pairs of words with an entry of ``lexicon`` that several clean documents have and next to no toxic one."""
+
+    def pairs(text: str) -> set[str]:
+        listed = lambda word: any(entry in lexicon for entry in _entries(word))
+        return {f"{a} {b}" for a, b in set(_PAIRS.findall(fold(text))) if listed(a) or listed(b)}
+
+    if not lexicon:
+        return []
+    return [r.feature for r in _count_documents(sample, label, pairs).where("clean >= 5 and 20 * toxic <= clean").collect()]
 
 
 def _matcher(lexicon: dict[str, float], harmless: Iterable[str]) -> Callable[[str], tuple[float, float, float]]:
@@ -105,6 +129,8 @@ def _matcher(lexicon: dict[str, float], harmless: Iterable[str]) -> Callable[[st
             start = last + 1 - length
             if start and folded[start - 1].isalpha():
                 continue
+            if length < _STEM.start and folded[last + 1 : last + 2].isalpha():
+                continue
             if weight is None:
                 shielded.append((start, last))
             else:
@@ -118,10 +144,11 @@ def _matcher(lexicon: dict[str, float], harmless: Iterable[str]) -> Callable[[st
     return signs
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, harmless: Iterable[str] = HARMLESS) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, harmless: Iterable[str] = ()) -> DataFrame:
     """One row for each row of ``docs``: ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted``.
 
-    Labels of held-out rows are never used, nor any other column than the text.
+    ``harmless`` adds phrases in which a listed word does no harm to the learned
+    ones.  Labels of held-out rows are never used, nor any other column than the text.
     Missing and empty texts get the score of a text without entries.  Without
     labels of both kinds the lexicon is empty and all texts score alike.
     """
@@ -129,7 +156,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, harmless: Iterable[str]
     # Copies of one text would make its chance words look like signs of its label.
     # The ids to keep are as few as the sample, so its texts need not be shuffled.
     kept = near_duplicate_groups(sample).select(F.col("component_id").alias("doc_id")).distinct()
-    lexicon, harmless = learn_lexicon(sample.join(F.broadcast(kept), "doc_id", "left_semi")), tuple(harmless)
+    different = sample.join(F.broadcast(kept), "doc_id", "left_semi")
+    lexicon = learn_lexicon(different)
+    harmless = (*harmless, *learn_harmless(different, lexicon))
 
     def scan(columns: list[str]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -89,3 +89,29 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert mixing.mix(docs, (5, 2, 1))[0].count() == 0
     assert mixing.mixed_documents(docs, (5, 2, 1)).count() == 0
+
+
+def test_repeated_rows_count_each_time(spark):
+    rng = random.Random(6)
+    rows = [(i, " ".join(f"{i}w{n}" for n in range(rng.randrange(1, 90)))) for i in range(60)]
+    rows = [(i, text, "ab"[i % 2], 0, str(i)) for i, text in rows for _ in range(1 + (i % 6 == 0) * 40)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    sizes = {s: sum(len(r[1].split()) for r in rows if r[2] == s) for s in "ab"}
+    drawn, targets = mixing.mix(docs, (5, 2, 1), block_words=128, shards=5)
+    expected = slow_targets(sizes)
+    assert {r.source: r.source_size for r in targets.collect()} == sizes
+    drawn = drawn.collect()
+    assert len({(r.doc_id, r.copy) for r in drawn}) == len(rows)
+    mixed = mixing.mixed_documents(docs, (5, 2, 1)).collect()
+    for source, target in expected.items():
+        assert abs(sum((r.to_word or 0) - (r.from_word or 0) for r in drawn if r.source == source) - target) <= 1
+        assert abs(sum(len(r.text.split()) for r in mixed if r.source == source) - target) <= 1
+    assert all(r.taken == str(r.doc_id) for r in mixed)
+
+
+def test_many_copies_are_numbered_without_gaps(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_STRETCH_ROWS", 10)
+    docs = spark.createDataFrame([(1, "a b", "s", 0, "")] * 35 + [(2, "c", "s", 0, "")] * 10, SCHEMA)
+    laid = mixing.lay_out(docs).collect()
+    assert sorted((r.doc_id, r.copy) for r in laid) == [(1, n) for n in range(35)] + [(2, n) for n in range(10)]
+    assert sorted(r.first + k for r in laid for k in range(r.size)) == list(range(80))

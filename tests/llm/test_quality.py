@@ -130,3 +130,37 @@ def test_no_rows_and_no_labels(spark, corpus):
     assert toxicity_scores(docs.limit(0), labels).count() == 0
     assert {r.score for r in quality_classifier.quality_scores(docs, labels.limit(0)).select("score").collect()} == {0.5}
     assert toxicity_scores(docs, labels.limit(0)).select("score").distinct().count() == 1
+
+
+def test_limits_change_little_with_one_more_row(spark):
+    """Made-up measures: a source in which symbols are usual grows row by row within a language where they are not."""
+    fields = "struct<" + ",".join(f"{f}:long" for f in FIELDS) + ">"
+    measures = lambda symbols: tuple(100 if f == "n_words" else symbols if f == "n_symbols" else 0 for f in FIELDS)
+
+    def limit(rows):
+        table = [("en", "prose", measures(0))] * 3000 + [("en", "code", measures(200))] * rows
+        limits = quality_rules.adaptive_limits(spark.createDataFrame(table, f"lang string, source string, measures {fields}"))
+        return limits.where("source = 'code'").first().limits.symbols
+
+    few, more, many, larger = map(limit, (1, 99, 100, 500))
+    assert few < 0.3 and abs(more - many) < 0.01 and larger == pytest.approx(2.15)
+
+
+def test_toxicity_learns_short_words_and_harmless_phrases(spark):
+    """The insults are invented words: a short one that also begins harmless words, and one that names a lake."""
+    rng = random.Random(10)
+    rows, labels = [], []
+    for i in range(900):
+        words = prose(rng, 60).split()
+        kind = i % 9
+        if kind < 3:
+            words[rng.randrange(59)] = ["zwu", "Zwu!", "grumbold"][kind]
+        elif kind == 3:
+            at = rng.randrange(59)
+            words[at : at + 2] = ["Grumbold", "lake"] if i % 4 == 0 else ["zwuri", "zwurano"]
+        rows.append((i, " ".join(words)))
+        labels.append((i, int(kind < 3)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = toxicity_scores(docs, spark.createDataFrame(labels, "doc_id long, toxic int")).collect()
+    judged = [r for r in scores if r.held_out]
+    assert sum(r.predicted == dict(labels)[r.doc_id] for r in judged) >= 0.98 * len(judged) > 100
