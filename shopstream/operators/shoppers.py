@@ -63,28 +63,39 @@ def abandoned_carts(events: DataFrame) -> DataFrame:
     )
 
 
-def also_viewed(events: DataFrame, k: int = 5) -> DataFrame:
+def also_viewed(events: DataFrame, k: int = 5, block: int = 1000) -> DataFrame:
     """The ``k`` products that most users viewed in one session with each product.
 
     Repeated views are removed before products are paired, so a pair arises once
     for each session that holds both, and each user counts once for a pair.
+    Sessions of more than ``block`` products, as crawlers leave them, are paired
+    in parts of about that many, so that many tasks share one session.
     """
+    session = ["user_id", "user_session"]
     seen = (
         events.where("event_type = 'view' and product_id is not null and user_id is not null and user_session is not null")
-        .select("user_id", "user_session", "product_id")
+        .select(*session, "product_id")
         .distinct()
+        .withColumn("parts", F.ceil(F.count("*").over(Window.partitionBy(*session)) / block).cast("int"))
     )
-    others = seen.withColumnRenamed("product_id", "related_id")
+    others = seen.select(*session, F.col("product_id").alias("related_id"), F.pmod(F.hash("product_id"), "parts").alias("part"))
     users = (
-        seen.join(others, ["user_id", "user_session"])
-        .where("product_id != related_id")
+        seen.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .join(others, [*session, "part"])
+        .where("product_id < related_id")
         .select("product_id", "related_id", "user_id")
         .distinct()
         .groupBy("product_id", "related_id")
         .agg(F.count("*").alias("users"))
     )
+    swapped = F.struct(F.col("related_id").alias("product_id"), F.col("product_id").alias("related_id"))
+    both_ways = F.inline(F.array(F.struct("product_id", "related_id"), swapped))
     order = Window.partitionBy("product_id").orderBy(F.desc("users"), "related_id")
-    return users.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (
+        users.select("users", both_ways.alias("product_id", "related_id"))
+        .select("product_id", "related_id", "users", F.row_number().over(order).alias("rank"))
+        .where(F.col("rank") <= k)
+    )
 
 
 def fill_prices(events: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import datetime as dt
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 from fixtures import event, history
@@ -41,6 +41,17 @@ def test_products_seen_together_count_users(spark):
     assert found == {(10, 20): (3, 1), (20, 10): (3, 1), (10, 30): (1, 2), (20, 30): (1, 2), (30, 10): (1, 1), (30, 20): (1, 2)}
 
 
+def test_large_sessions_are_paired_in_parts(spark):
+    rng = random.Random(8)
+    views = {(u, f"{u}{rng.randrange(2)}", rng.randrange(12)) for u in range(6) for _ in range(14)}
+    df = events(spark, [(1, "view", p, None, u, s) for u, s, p in views])
+    users = Counter((p, r) for p, r, _ in {(p, r, u) for u, s, p in views for v, t, r in views if (u, s) == (v, t) and p != r})
+    best = {p: sorted((-n, r) for (q, r), n in users.items() if q == p)[:5] for p in range(12)}
+    expected = {(p, r, -n, i) for p, found in best.items() for i, (n, r) in enumerate(found, 1)}
+    for block in (1, 3, 1000):
+        assert {tuple(r) for r in shoppers.also_viewed(df, block=block).collect()} == expected
+
+
 def test_share_of_heavy_users(spark):
     df = history(spark, [event("2022-10-01 10:00:00", user=1), event("2022-10-01 11:00:00", user=2), event("2022-10-01 12:00:00", user=1), event(None, user=None)])
     days = {r.day and r.day.day: (r.events, r.heavy_events, r.share) for r in shoppers.share_of_users(df, df.where("user_id = 1").select("user_id").distinct()).collect()}
