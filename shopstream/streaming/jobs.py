@@ -150,14 +150,19 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A file's lines may arrive in several parts: with each part, the file is
     validated again over all of its lines received so far, and its rows and
-    status replace the earlier ones.  Accepted customer files add their typed
+    status replace the earlier ones.  If a line arrives again with another text,
+    as in a corrected file under its old name, the one that arrived last counts;
+    lines that a correction leaves out stay.  Accepted customer files add their typed
     rows, rejected files go to quarantine, and both are committed together with
     the file ledger.  The history is the loaded tables with every table that an
     accepted file reloads replaced by that file's rows.
     """
     prepare(spark)
     store, checkpoint = _places(spark, data_dir, "landing_ingest")
-    lines = file_stream(spark, table_path(data_dir, "landing_lines"), spark.createDataFrame([], _LANDING_SCHEMA).schema)
+    lines = file_stream(
+        spark, table_path(data_dir, "landing_lines"), spark.createDataFrame([], _LANDING_SCHEMA).schema
+    ).select("*", F.col("_metadata.file_modification_time").alias("arrived_at"))
+    line_key = ["folder", "file_name", "line_no"]
 
     def ingest(arrived: DataFrame, batch_id: int) -> None:
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
@@ -165,7 +170,8 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         received = read_batches(store, "batch-", arrived.schema, member="checked", before=batch_id)
         touched = broadcast_if_small(arrived.select("folder", "file_name").distinct())
         earlier = received.join(touched, ["folder", "file_name"], "left_semi")
-        batch = arrived.unionByName(earlier.select(*arrived.columns)).dropDuplicates(["folder", "file_name", "line_no"])
+        versions = arrived.unionByName(earlier.select(*arrived.columns)).groupBy(*line_key)
+        batch = versions.agg(F.max(F.struct("arrived_at", "line")).alias("newest")).select(*line_key, "newest.*")
 
         def derive(path: str) -> dict[str, DataFrame]:
             checked = spark.read.parquet(f"{path}/checked")
