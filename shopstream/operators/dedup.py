@@ -12,9 +12,12 @@ user, session; NULLs equal).  Two rules are offered:
 ``burst_ids`` annotates every event with the quantities the burst rule is
 built from, for inspection.
 
-Scale: one automated user holds a large share of all events, and a single key
-or a group of verbatim copies may hold a third of all rows.  So no step puts
-all rows of a key into one task:
+Scale: nearly all keys have few rows.  Their rows are brought together and put in
+order of time once, which is the only time that they are shuffled.
+
+But a single key or a group of verbatim copies may hold a third of all rows.  So
+keys that may have very many rows are told apart first, by counting rows per hash
+of the key, and no step puts all rows of such a key into one task:
 
 * copies are counted with a map-side partial aggregation first, so a group of
   copies shrinks to one row per input partition before any shuffle;
@@ -35,7 +38,7 @@ from operator import and_, or_
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from shopstream.functions.columns import MICROS_PER_SECOND, floor_to_multiple
+from shopstream.functions.columns import MICROS_PER_SECOND, floor_to_multiple, time_gap_micros
 from shopstream.operators.joins import null_safe_condition
 from shopstream.schemas import EVENT_KEY, TIME
 
@@ -44,6 +47,9 @@ DEFAULT_GAP_MICROS = MICROS_PER_SECOND
 _EXPAND_CHUNK = 100_000
 # Buckets that are placed together before the days of a key are: a day of seconds.
 _DAY_BUCKETS = 86_400
+# Hashes of keys by which rows are counted, and the rows of one hash that a task may put in order.
+_KEY_SLOTS = 65_536
+_TASK_ROWS = 500_000
 # Rows among which a few distinct keys are looked for before all rows are.
 _FIRST_ROWS = 10_000
 
@@ -73,6 +79,17 @@ def of_keys(events: DataFrame, keys: list[Row], key: list[str] = EVENT_KEY) -> D
     return events.where(reduce(or_, matches, F.lit(False)))
 
 
+def _by_size(events: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Events of keys that one task can put in order, and those of keys that may be too large (None if there are none).
+
+    Only the hashes with very many rows are collected, so few at any size.
+    """
+    slot = F.pmod(F.xxhash64(*key), F.lit(_KEY_SLOTS))
+    counts = events.groupBy(slot.alias("slot")).agg(F.count(F.lit(1)).alias("rows"))
+    large = [r.slot for r in counts.where(F.col("rows") > _TASK_ROWS).collect()]
+    return (events.where(~slot.isin(large)), events.where(slot.isin(large))) if large else (events, None)
+
+
 def _counted(events: DataFrame, key: list[str], time: str) -> DataFrame:
     """``(key, time, copies)``: identical rows counted once, combined map-side."""
     return events.groupBy(*key, time).agg(F.count(F.lit(1)).alias("_copies"))
@@ -233,6 +250,23 @@ def burst_ids(events: DataFrame, key: list[str] = EVENT_KEY, time: str = TIME,
     * ``burst``: running sum of ``new_burst``, equal times (NULLs too) counted together;
     * ``rn``: the row's 1-based position; identical rows take their positions in any order.
 
+    """
+    usual, large = _by_size(events, key)
+    ordered = Window.partitionBy(*key).orderBy(F.asc_nulls_last(time))
+    gap = F.col("gap_us")
+    placed = (
+        usual.select(time, *key, F.lag(time).over(ordered).alias("prev_time"), F.row_number().over(ordered).alias("rn"))
+        .withColumn("gap_us", time_gap_micros(time, "prev_time"))
+        .withColumn("new_burst", F.when(F.col("prev_time").isNull() | (gap > gap_micros), 1).otherwise(0))
+        .withColumn("burst", F.sum("new_burst").over(ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
+        .select(time, *key, "prev_time", "gap_us", "new_burst", "burst", "rn")
+    )
+    return placed if large is None else placed.unionByName(_large_burst_ids(large, key, time, gap_micros))
+
+
+def _large_burst_ids(events: DataFrame, key: list[str], time: str, gap_micros: int) -> DataFrame:
+    """``burst_ids`` for keys of any size.
+
     Rows are placed within their second, seconds within their day and days
     within the key, so no task holds more of a key than a day's seconds or its
     days.  NULL times form the last second and day of a key.

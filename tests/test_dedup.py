@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from fixtures import event, golden_landing, history, ts
+from shopstream.operators import dedup
 from shopstream.operators.dedup import burst_ids, collapse_bursts, keep_first, of_keys, rule_counts, some_keys
 from shopstream.operators.merge import merge_tables
 from shopstream.schemas import EVENT_COLUMNS
@@ -207,3 +208,25 @@ def test_huge_group_of_copies_is_numbered_completely(spark):
     ).collect()[0]
     assert (stats.rows, stats.positions, stats.low, stats.high) == (n, n, 1, n)
     assert (stats.starts, stats.bursts) == (1, 1)
+
+
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def random_events(spark, seed):
+    rows = random_rows(seed)
+    return rows, spark.createDataFrame(rows, "event_time timestamp, event_type string, product_id int, "
+                                             "price decimal(10,2), user_id bigint, user_session string")
+
+
+def test_burst_ids_shuffle_events_once(spark):
+    assert shuffles(burst_ids(random_events(spark, 13)[1])) == 1
+
+
+def test_burst_ids_of_keys_too_large_for_a_task(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "_TASK_ROWS", 20)
+    rows, df = random_events(spark, 13)
+    usual, large = dedup._by_size(df, dedup.EVENT_KEY)
+    assert usual.count() and large.count() and usual.count() + large.count() == len(rows)
+    assert sorted(map(tuple, burst_ids(df).collect()), key=repr) == sorted(brute_annotate(rows), key=repr)
