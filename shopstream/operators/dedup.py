@@ -90,6 +90,23 @@ def _by_size(events: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame |
     return (events.where(~slot.isin(large)), events.where(slot.isin(large))) if large else (events, None)
 
 
+def _in_order(events: DataFrame, key: list[str], time: str, gap: int, keep_null_time: bool = False) -> DataFrame:
+    """Events with their position ``_rn`` in their key and whether a burst collapse keeps them, ``_kept``.
+
+    Rows without a time follow the rule of ``_null_time_keep``: the first one
+    after a timed row continues its burst, the second one is kept.
+    """
+    ordered = Window.partitionBy(*key).orderBy(F.asc_nulls_last(time))
+    placed = events.select(
+        time, *key, F.row_number().over(ordered).alias("_rn"),
+        F.lag(time).over(ordered).alias("_prev"), F.lag(time, 2).over(ordered).alias("_prev2"),
+    )
+    prev = F.col("_prev")
+    untimed = prev.isNotNull() if keep_null_time else prev.isNull() & F.col("_prev2").isNotNull()
+    starts = F.when(F.col(time).isNull(), untimed).otherwise(time_gap_micros(time, prev) > gap)
+    return placed.select(time, *key, "_rn", ((F.col("_rn") == 1) | starts).alias("_kept"))
+
+
 def _counted(events: DataFrame, key: list[str], time: str) -> DataFrame:
     """``(key, time, copies)``: identical rows counted once, combined map-side."""
     return events.groupBy(*key, time).agg(F.count(F.lit(1)).alias("_copies"))
@@ -127,15 +144,20 @@ def _null_time_keep(buckets: DataFrame, key: list[str], time: str, always: bool
 
 
 def collapse_bursts(events: DataFrame, key: list[str] = EVENT_KEY, time: str = TIME,
-                    gap_micros: int = DEFAULT_GAP_MICROS) -> DataFrame:
+                    gap_micros: int = DEFAULT_GAP_MICROS, keep_null_time: bool = False) -> DataFrame:
     """Keep the first event of every burst of repeats.
 
     Within a key, ordered by time, an event starts a burst when it is the first
     or comes strictly more than ``gap_micros`` after the previous one; a gap of
     exactly the limit continues the burst, and equal times share one.  NULL
-    times follow the rule of ``_null_time_keep``.
+    times follow the rule of ``_null_time_keep``; with ``keep_null_time`` every
+    key with rows without a time keeps one of them.
     """
-    return collapse_counted(_counted(events, key, time), key, time, gap_micros)
+    usual, large = _by_size(events, key)
+    kept = _in_order(usual, key, time, gap_micros, keep_null_time).where("_kept").select(time, *key)
+    if large is None:
+        return kept
+    return kept.unionByName(collapse_counted(_counted(large, key, time), key, time, gap_micros, keep_null_time))
 
 
 def rule_counts(events: DataFrame, by: str, key: list[str] = EVENT_KEY, time: str = TIME,

@@ -230,3 +230,17 @@ def test_burst_ids_of_keys_too_large_for_a_task(spark, monkeypatch):
     usual, large = dedup._by_size(df, dedup.EVENT_KEY)
     assert usual.count() and large.count() and usual.count() + large.count() == len(rows)
     assert sorted(map(tuple, burst_ids(df).collect()), key=repr) == sorted(brute_annotate(rows), key=repr)
+
+
+def test_collapse_shuffles_events_once(spark):
+    assert shuffles(collapse_bursts(random_events(spark, 13)[1])) == 1
+
+
+def test_collapse_of_keys_too_large_for_a_task(spark, monkeypatch):
+    rows, df = random_events(spark, 14)
+    always = as_events(collapse_bursts(df, keep_null_time=True))
+    monkeypatch.setattr(dedup, "_TASK_ROWS", 20)
+    assert as_events(collapse_bursts(df)) == brute_bursts(rows)
+    assert as_events(collapse_bursts(df, keep_null_time=True)) == always
+    timed = brute_bursts([r for r in rows if r[0]])
+    assert always == sorted(timed + list({r for r in rows if r[0] is None}), key=repr)
