@@ -160,6 +160,20 @@ def collapse_bursts(events: DataFrame, key: list[str] = EVENT_KEY, time: str = T
     return kept.unionByName(collapse_counted(_counted(large, key, time), key, time, gap_micros, keep_null_time))
 
 
+def later_bursts(events: DataFrame, key: list[str] = EVENT_KEY, time: str = TIME,
+                 gap_micros: int = DEFAULT_GAP_MICROS) -> DataFrame:
+    """The events that ``collapse_bursts`` keeps and ``keep_first`` drops, as a bag difference.
+
+    Both keep the first event of a key, so these are the other ones that start a burst.
+    """
+    usual, large = _by_size(events, key)
+    later = _in_order(usual, key, time, gap_micros).where("_kept and _rn > 1").select(time, *key)
+    if large is None:
+        return later
+    bursts = collapse_counted(_counted(large, key, time), key, time, gap_micros)
+    return later.unionByName(bursts.exceptAll(keep_first(large, key, time)))
+
+
 def rule_counts(events: DataFrame, by: str, key: list[str] = EVENT_KEY, time: str = TIME,
                 gap_micros: int = DEFAULT_GAP_MICROS) -> DataFrame:
     """Per value of the key column ``by``: all rows, and the rows that each of the two rules keeps.

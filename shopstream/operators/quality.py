@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.columns import timestamp_from_hhmm
-from shopstream.operators.dedup import collapse_bursts, keep_first, rule_counts
+from shopstream.operators.dedup import later_bursts, rule_counts
 from shopstream.schemas import EVENT_COLUMNS, EVENT_KEY, ITEM_TABLE_COLUMNS
 
 _MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
@@ -75,7 +75,7 @@ def burst_summary(merged: DataFrame) -> DataFrame:
 
 def dedup_rule_difference(merged: DataFrame) -> DataFrame:
     """Rows burst collapsing keeps but keep-first drops, as a bag difference."""
-    return collapse_bursts(merged).select(*EVENT_COLUMNS).exceptAll(keep_first(merged).select(*EVENT_COLUMNS))
+    return later_bursts(merged)
 
 
 def file_month(name: Column) -> Column:

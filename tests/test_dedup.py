@@ -2,14 +2,14 @@
 
 import datetime as dt
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from fixtures import event, golden_landing, history, ts
 from shopstream.operators import dedup
-from shopstream.operators.dedup import burst_ids, collapse_bursts, keep_first, of_keys, rule_counts, some_keys
+from shopstream.operators.dedup import burst_ids, collapse_bursts, keep_first, later_bursts, of_keys, rule_counts, some_keys
 from shopstream.operators.merge import merge_tables
 from shopstream.schemas import EVENT_COLUMNS
 from shopstream.sources import landing as parse
@@ -244,3 +244,12 @@ def test_collapse_of_keys_too_large_for_a_task(spark, monkeypatch):
     assert as_events(collapse_bursts(df, keep_null_time=True)) == always
     timed = brute_bursts([r for r in rows if r[0]])
     assert always == sorted(timed + list({r for r in rows if r[0] is None}), key=repr)
+
+
+def test_later_bursts_are_the_difference_of_the_rules(spark, monkeypatch):
+    rows, df = random_events(spark, 15)
+    assert shuffles(later_bursts(df)) == 1
+    want = Counter(brute_bursts(rows)) - Counter(brute_keep_first(rows))
+    assert want and Counter(as_events(later_bursts(df))) == want
+    monkeypatch.setattr(dedup, "_TASK_ROWS", 20)
+    assert Counter(as_events(later_bursts(df))) == want
