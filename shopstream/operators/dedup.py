@@ -178,16 +178,21 @@ def rule_counts(events: DataFrame, by: str, key: list[str] = EVENT_KEY, time: st
                 gap_micros: int = DEFAULT_GAP_MICROS) -> DataFrame:
     """Per value of the key column ``by``: all rows, and the rows that each of the two rules keeps.
 
-    Columns ``merged_rows``, ``burst_rows`` and ``first_rows``.  All come from one
-    count of identical rows, so the events are read and shuffled once.
+    Columns ``merged_rows``, ``burst_rows`` and ``first_rows``.
     """
-    counted = _counted(events, key, time)
-    none = F.lit(0).cast("bigint")
-    keys = counted.groupBy(*key).agg(F.sum("_copies").alias("merged_rows"))
-    bursts = collapse_counted(counted, key, time, gap_micros)
-    parts = keys.select(by, "merged_rows", none.alias("burst_rows"), F.lit(1).alias("first_rows")).unionByName(
-        bursts.select(by, none.alias("merged_rows"), F.lit(1).alias("burst_rows"), none.alias("first_rows"))
+    usual, large = _by_size(events, key)
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    parts = _in_order(usual, key, time, gap_micros).select(
+        by, one.alias("merged_rows"), F.col("_kept").cast("bigint").alias("burst_rows"),
+        (F.col("_rn") == 1).cast("bigint").alias("first_rows"),
     )
+    if large is not None:
+        # Both counts come from one count of identical rows, which is shuffled once.
+        counted = _counted(large, key, time)
+        keys = counted.groupBy(*key).agg(F.sum("_copies").alias("merged_rows"))
+        bursts = collapse_counted(counted, key, time, gap_micros)
+        parts = parts.unionByName(keys.select(by, "merged_rows", none.alias("burst_rows"), one.alias("first_rows")))
+        parts = parts.unionByName(bursts.select(by, none.alias("merged_rows"), one.alias("burst_rows"), none.alias("first_rows")))
     return parts.groupBy(by).agg(*[F.sum(c).alias(c) for c in ("merged_rows", "burst_rows", "first_rows")])
 
 

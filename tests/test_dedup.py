@@ -253,3 +253,11 @@ def test_later_bursts_are_the_difference_of_the_rules(spark, monkeypatch):
     assert want and Counter(as_events(later_bursts(df))) == want
     monkeypatch.setattr(dedup, "_TASK_ROWS", 20)
     assert Counter(as_events(later_bursts(df))) == want
+
+
+def test_rule_counts_of_keys_too_large_for_a_task(spark, monkeypatch):
+    df = random_events(spark, 16)[1]
+    assert shuffles(rule_counts(df, "event_type")) == 2  # events by key, then a few sums
+    want = sorted(map(tuple, rule_counts(df, "event_type").collect()), key=repr)
+    monkeypatch.setattr(dedup, "_TASK_ROWS", 20)
+    assert sorted(map(tuple, rule_counts(df, "event_type").collect()), key=repr) == want
