@@ -157,7 +157,7 @@ def collapse_bursts(events: DataFrame, key: list[str] = EVENT_KEY, time: str = T
     kept = _in_order(usual, key, time, gap_micros, keep_null_time).where("_kept").select(time, *key)
     if large is None:
         return kept
-    return kept.unionByName(collapse_counted(_counted(large, key, time), key, time, gap_micros, keep_null_time))
+    return kept.unionByName(_collapse_counted(_counted(large, key, time), key, time, gap_micros, keep_null_time))
 
 
 def later_bursts(events: DataFrame, key: list[str] = EVENT_KEY, time: str = TIME,
@@ -170,7 +170,7 @@ def later_bursts(events: DataFrame, key: list[str] = EVENT_KEY, time: str = TIME
     later = _in_order(usual, key, time, gap_micros).where("_kept and _rn > 1").select(time, *key)
     if large is None:
         return later
-    bursts = collapse_counted(_counted(large, key, time), key, time, gap_micros)
+    bursts = _collapse_counted(_counted(large, key, time), key, time, gap_micros)
     return later.unionByName(bursts.exceptAll(keep_first(large, key, time)))
 
 
@@ -190,14 +190,14 @@ def rule_counts(events: DataFrame, by: str, key: list[str] = EVENT_KEY, time: st
         # Both counts come from one count of identical rows, which is shuffled once.
         counted = _counted(large, key, time)
         keys = counted.groupBy(*key).agg(F.sum("_copies").alias("merged_rows"))
-        bursts = collapse_counted(counted, key, time, gap_micros)
+        bursts = _collapse_counted(counted, key, time, gap_micros)
         parts = parts.unionByName(keys.select(by, "merged_rows", none.alias("burst_rows"), one.alias("first_rows")))
         parts = parts.unionByName(bursts.select(by, none.alias("merged_rows"), one.alias("burst_rows"), none.alias("first_rows")))
     return parts.groupBy(by).agg(*[F.sum(c).alias(c) for c in ("merged_rows", "burst_rows", "first_rows")])
 
 
-def collapse_counted(counted: DataFrame, key: list[str] = EVENT_KEY, time: str = TIME,
-                     gap_micros: int = DEFAULT_GAP_MICROS, keep_null_time: bool = False) -> DataFrame:
+def _collapse_counted(counted: DataFrame, key: list[str], time: str, gap_micros: int,
+                      keep_null_time: bool = False) -> DataFrame:
     """``collapse_bursts`` over rows already counted as ``(key, time, _copies)``.
 
     With ``keep_null_time`` every key with rows without a time keeps one of them.
