@@ -14,6 +14,9 @@ _SQL_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows go straight to the files of their partitions.  Otherwise each task first
+    # sorts all its rows by partition; it still does with more partitions than this.
+    "spark.sql.maxConcurrentOutputFileWriters": "20",
 }
 
 

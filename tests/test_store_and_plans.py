@@ -2,8 +2,11 @@
 
 import os
 
-from fixtures import event, history
+from fixtures import event, history, items
 from shopstream.operators.dedup import collapse_bursts, keep_first
+from shopstream.operators.shoppers import fill_prices
+from shopstream.plans import reports, shoppers, warehouse
+from shopstream.session import prepare
 from shopstream.sources.store import TableStore
 
 
@@ -32,8 +35,6 @@ def test_no_python_in_plans_and_one_shuffle_for_keep_first(spark):
 
 
 def test_report_plan_pushes_filters_and_prunes_columns(spark, data_root):
-    from shopstream.plans import reports
-
     df = reports.monthly_sales_report(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     # The purchase filter reaches the event scan, below the keep-first aggregate.
@@ -41,3 +42,14 @@ def test_report_plan_pushes_filters_and_prunes_columns(spark, data_root):
     # Only the join key of the catalog is read for a sales report.
     assert "ReadSchema: struct<product_id:int>" in plan
     assert "Python" not in plan
+
+
+def test_partitioned_writes_do_not_sort(spark, scratch):
+    """A task that sorted all its rows by partition would need memory for them."""
+    prepare(spark)
+    spark.sql(f"create table by_table (product_id int, table_name string) using parquet partitioned by (table_name) location '{scratch}/t'")
+    try:
+        plan = spark.sql("explain insert into by_table select cast(id as int), cast(id % 3 as string) from range(9)").first()[0]
+    finally:
+        spark.sql("drop table by_table")
+    assert "InsertIntoHadoopFsRelation" in plan and "Sort" not in plan
