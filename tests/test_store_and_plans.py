@@ -53,3 +53,14 @@ def test_partitioned_writes_do_not_sort(spark, scratch):
     finally:
         spark.sql("drop table by_table")
     assert "InsertIntoHadoopFsRelation" in plan and "Sort" not in plan
+
+
+def event_shuffles(job, spark, scratch):
+    """How often the job's plan moves whole events between tasks."""
+    history(spark, [event("2022-10-01 10:00:00"), event("2022-10-01 10:00:09")]).write.parquet(f"{scratch}/event_log.parquet")
+    items(spark, [(1, 10, "a.b", "x")]).write.parquet(f"{scratch}/item_catalog.parquet")
+    return plan_text(job(spark, scratch)).count("Exchange hashpartitioning(event_type")
+
+
+def test_burst_warehouse_moves_events_once(spark, scratch):
+    assert event_shuffles(warehouse.burst_warehouse, spark, scratch) == 1
