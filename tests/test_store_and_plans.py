@@ -64,3 +64,8 @@ def event_shuffles(job, spark, scratch):
 
 def test_burst_warehouse_moves_events_once(spark, scratch):
     assert event_shuffles(warehouse.burst_warehouse, spark, scratch) == 1
+
+
+def test_event_mix_of_bursts_moves_events_once(spark, scratch):
+    # The other one adds up the counts of each event type.
+    assert event_shuffles(reports.event_mix_bursts, spark, scratch) == 2
