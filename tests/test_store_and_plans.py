@@ -69,3 +69,7 @@ def test_burst_warehouse_moves_events_once(spark, scratch):
 def test_event_mix_of_bursts_moves_events_once(spark, scratch):
     # The other one adds up the counts of each event type.
     assert event_shuffles(reports.event_mix_bursts, spark, scratch) == 2
+
+
+def test_visits_move_events_once(spark, scratch):
+    assert event_shuffles(shoppers.build_visits, spark, scratch) == 1
