@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.columns import floor_to_month
@@ -141,9 +141,11 @@ def fill_prices(events: DataFrame) -> DataFrame:
         .join(days, ["product_id", "date"])
         .select("product_id", "event_time", F.coalesce("before", "day_before", "after", "day_after").alias("source"))
     )
-    missing: Column = F.col("price").isNull()
-    return events.join(found, ["product_id", "event_time"], "left").select(
-        *EVENT_COLUMNS,
-        F.coalesce("price", "source.known_price").alias("filled_price"),
-        F.when(missing, F.col("source.event_time")).alias("source_time"),
+    # Events with a price, nearly all, need no search and are not moved for it.
+    priced = events.where("price is not null").select(
+        *EVENT_COLUMNS, F.col("price").alias("filled_price"), F.lit(None).cast("timestamp").alias("source_time")
+    )
+    missing = events.where("price is null").join(found, ["product_id", "event_time"], "left")
+    return priced.unionByName(
+        missing.select(*EVENT_COLUMNS, F.col("source.known_price").alias("filled_price"), F.col("source.event_time").alias("source_time"))
     )

@@ -73,3 +73,10 @@ def test_event_mix_of_bursts_moves_events_once(spark, scratch):
 
 def test_visits_move_events_once(spark, scratch):
     assert event_shuffles(shoppers.build_visits, spark, scratch) == 1
+
+
+def test_only_events_without_a_price_are_joined_with_prices(spark):
+    df = history(spark, [event("2022-10-01 10:00:00"), event("2022-10-01 10:00:09", price=None)])
+    join = plan_text(fill_prices(df)).split("Union", 1)[1]
+    priced = join[: join.index("Join")]
+    assert "isnotnull(price" in priced and "Exchange" not in priced
