@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from shopstream.functions.columns import floor_to_month
 from shopstream.operators.aggregates import PURCHASE, with_day
 from shopstream.schemas import EVENT_COLUMNS
+from shopstream.session import stored
+
+#: Pairs of products, in both orders, that one task counts users for, about.
+_TASK_PAIRS = 4_000_000
 
 
 def conversion_funnel(events: DataFrame) -> DataFrame:
@@ -63,27 +67,43 @@ def abandoned_carts(events: DataFrame) -> DataFrame:
     )
 
 
+def _session_pieces(events: DataFrame, block: int) -> DataFrame:
+    """Each session's viewed products against each other: ``user_id`` and the lists ``some`` and ``others``.
+
+    Both lists have at most ``block`` products in ascending order.  Every two
+    products of a session meet in one row, the smaller one in ``some``.
+    """
+    sessions = (
+        events.where("event_type = 'view' and product_id is not null and user_id is not null and user_session is not null")
+        .groupBy("user_id", "user_session")
+        .agg(F.array_sort(F.collect_set("product_id")).alias("products"))
+        .where(F.size("products") > 1)
+    )
+    starts = F.sequence(F.lit(1), F.size("products"), F.lit(block))
+    cut = sessions.select("user_id", F.transform(starts, lambda start: F.slice("products", start, block)).alias("lists"))
+    each = cut.select("user_id", "lists", F.posexplode("lists").alias("n", "some"))
+    return each.select("user_id", "some", F.explode(F.slice("lists", F.col("n") + 1, F.size("lists"))).alias("others"))
+
+
 def also_viewed(events: DataFrame, k: int = 5, block: int = 1000) -> DataFrame:
     """The ``k`` products that most users viewed in one session with each product.
 
     Repeated views are removed before products are paired, so a pair arises once
     for each session that holds both, and each user counts once for a pair.
     Sessions of more than ``block`` products, as crawlers leave them, are paired
-    in parts of about that many, so that many tasks share one session.
+    in parts of that many, so that many tasks share one session.  Pairs are
+    counted first and dealt to as many tasks as they need, so a task's memory
+    does not grow with the events.
     """
-    session = ["user_id", "user_session"]
-    seen = (
-        events.where("event_type = 'view' and product_id is not null and user_id is not null and user_session is not null")
-        .select(*session, "product_id")
-        .distinct()
-        .withColumn("parts", F.ceil(F.count("*").over(Window.partitionBy(*session)) / block).cast("int"))
-    )
-    others = seen.select(*session, F.col("product_id").alias("related_id"), F.pmod(F.hash("product_id"), "parts").alias("part"))
+    pieces = stored(_session_pieces(events, block))
+    pairs = pieces.agg(F.sum(F.size("some").cast("bigint") * F.size("others"))).first()[0] or 0
+    tasks = max(pairs // _TASK_PAIRS + 1, int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     users = (
-        seen.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .join(others, [*session, "part"])
+        pieces.repartition(tasks)
+        .select("user_id", "others", F.explode("some").alias("product_id"))
+        .select("user_id", "product_id", F.explode("others").alias("related_id"))
         .where("product_id < related_id")
-        .select("product_id", "related_id", "user_id")
+        .repartition(tasks, "product_id", "related_id")
         .distinct()
         .groupBy("product_id", "related_id")
         .agg(F.count("*").alias("users"))
@@ -93,6 +113,7 @@ def also_viewed(events: DataFrame, k: int = 5, block: int = 1000) -> DataFrame:
     order = Window.partitionBy("product_id").orderBy(F.desc("users"), "related_id")
     return (
         users.select("users", both_ways.alias("product_id", "related_id"))
+        .repartition(tasks, "product_id")
         .select("product_id", "related_id", "users", F.row_number().over(order).alias("rank"))
         .where(F.col("rank") <= k)
     )

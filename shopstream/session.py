@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that change results or the plan shape.  Times are instants and all
 # calendar logic (days, months, labels) is defined in UTC.
@@ -58,6 +58,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the session's checkpoint directory, for steps that read it repeatedly."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint()
+
+
 def dataset_root(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A folder under the checkpoint root that belongs to one input data set.
 

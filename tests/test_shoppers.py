@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 from decimal import Decimal
@@ -52,6 +53,13 @@ def test_large_sessions_are_paired_in_parts(spark):
         assert {tuple(r) for r in shoppers.also_viewed(df, block=block).collect()} == expected
 
 
+def test_pairs_are_dealt_to_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(shoppers, "_TASK_PAIRS", 100)
+    df = events(spark, [(1, "view", p, None, 1, "s") for p in range(100)])
+    plan = shoppers.also_viewed(df)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(product_id#\d+, related_id#\d+, 101\)", plan)
+
+
 def test_share_of_heavy_users(spark):
     df = history(spark, [event("2022-10-01 10:00:00", user=1), event("2022-10-01 11:00:00", user=2), event("2022-10-01 12:00:00", user=1), event(None, user=None)])
     days = {r.day and r.day.day: (r.events, r.heavy_events, r.share) for r in shoppers.share_of_users(df, df.where("user_id = 1").select("user_id").distinct()).collect()}
