@@ -18,6 +18,7 @@ _HALF_DAY = MICROS_PER_DAY // 2
 _HEX = "[0-9a-fA-F]"
 # A session id: 32 hex digits, plain or hyphenated 8-4-4-4-12, optionally in braces.
 _UUID_BODY = f"(?:{_HEX}{{32}}|{_HEX}{{8}}-{_HEX}{{4}}-{_HEX}{{4}}-{_HEX}{{4}}-{_HEX}{{12}})"
+_CANONICAL_UUID = r"\A[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
 UUID_PATTERN = f"^(?:\\{{{_UUID_BODY}\\}}|{_UUID_BODY})$"
 
 
@@ -92,6 +93,23 @@ def canonical_uuid(raw: Column | str) -> Column:
     return F.when(raw.rlike(UUID_PATTERN), hyphenated)
 
 
+def packed_uuid(text: Column | str) -> Column:
+    """``text`` as bytes for shuffles: half as long if it is a canonical UUID; ``unpacked_uuid`` gives it back."""
+    text = _col(text)
+    digits = F.unhex(F.translate(text, "-", ""))
+    plain = F.concat(F.lit(b"\0"), text.cast("binary"))
+    return F.when(text.rlike(_CANONICAL_UUID), F.concat(F.lit(b"\1"), digits)).otherwise(plain)
+
+
+def unpacked_uuid(packed: Column | str) -> Column:
+    """The text that ``packed_uuid`` packed."""
+    packed = _col(packed)
+    rest = F.substring(packed, 2, 2**31 - 1)
+    digits = F.lower(F.hex(rest))
+    groups = [F.substring(digits, start, n) for start, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
+    return F.when(F.substring(packed, 1, 1) == F.lit(b"\1"), F.concat_ws("-", *groups)).otherwise(rest.cast("string"))
+
+
 def share_tenths(part: Column | str, whole: Column | str) -> Column:
     """``100 * part / whole`` rounded half up to tenths, as an exact bigint of tenths."""
     part = _col(part).cast("bigint")

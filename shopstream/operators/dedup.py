@@ -32,6 +32,7 @@ of the key, and no step puts all rows of such a key into one task:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -52,16 +53,21 @@ _KEY_SLOTS = 65_536
 _TASK_ROWS = 500_000
 # Rows among which a few distinct keys are looked for before all rows are.
 _FIRST_ROWS = 10_000
+# Places rows without a time after all others.
+_NO_TIME = 2**63 - 1
 
 
-def keep_first(events: DataFrame, key: list[str] = EVENT_KEY, time: str = TIME) -> DataFrame:
+def keep_first(events: DataFrame, key: list[str] = EVENT_KEY, time: str = TIME, first: Sequence[str] = ()) -> DataFrame:
     """One row per key holding its earliest time; NULL only when the key has no time.
 
     Rows tied on the earliest time are identical in every column, so the
     result is the same whatever order the rows arrive in, and applying it to
-    its own output changes nothing.
+    its own output changes nothing.  Columns in ``first`` are taken from one of
+    the earliest rows as well.
     """
-    return events.groupBy(*key).agg(F.min(time).alias(time)).select(time, *key)
+    order = F.coalesce(F.unix_micros(time), F.lit(_NO_TIME))
+    taken = [F.min_by(c, order).alias(c) for c in first]
+    return events.groupBy(*key).agg(F.min(time).alias(time), *taken).select(time, *key, *first)
 
 
 def some_keys(events: DataFrame, n: int, key: list[str] = EVENT_KEY) -> list[Row]:

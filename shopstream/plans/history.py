@@ -7,20 +7,23 @@ reloaded tables, plus the new rows.
 
 ``upsert_warehouse`` keeps the warehouse up to date incrementally: only event
 keys touched by removed or added rows, and only products that gained or lost
-catalog rows, are recomputed, and only months that change are written.
+catalog rows, are recomputed, and only months that change are written.  Which
+rows those are is found from hashes of the keys, so whole events that stay as
+they are never move between tasks.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from shopstream.functions.columns import packed_uuid, unpacked_uuid
 from shopstream.operators.dedup import collapse_bursts, keep_first
 from shopstream.operators.enrich import enrich
-from shopstream.operators.joins import broadcast_if_small, null_safe_condition
+from shopstream.operators.joins import broadcast_if_small, broadcast_max_rows
 from shopstream.operators.merge import has_template, merge_tables, table_list
 from shopstream.plans.landing import TYPED_EVENTS_TABLE, TYPED_ITEMS_TABLE
 from shopstream.plans.warehouse import table_store
@@ -44,12 +47,15 @@ from shopstream.sources.tables import event_log, item_catalog, landing_lines
 CHECKED_FILES = "checked_files"
 HISTORY_TABLE = "history"
 WAREHOUSE_TABLE = "warehouse"
-UPSERT_STATE = "upsert_state"
-UPSERT_WAREHOUSE = "upsert_warehouse"
+UPSERT_STATE = "upsert_ledger"
+UPSERT_WAREHOUSE = "upsert_warehouse_by_source"
 UPSERT_TABLES = "upsert_tables"
 FRESH_FILES = "fresh_files"
 NEW_ROWS = "upsert_rows"
 CHANGED_MONTHS = "upsert_months"
+CHANGED_TABLES = "upsert_changed_tables"
+CHANGED_PRODUCTS = "upsert_changed_products"
+SHARED_KEYS = "upsert_shared_keys"
 
 
 @dataclass
@@ -162,12 +168,9 @@ def build_warehouse_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ upserts
 
 
-def _key_semi(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Rows of ``df`` whose event key is (``left_semi``) or is not (``left_anti``) in ``keys``."""
-    left = df.alias("l")
-    right = keys.alias("r")
-    joined = left.join(right, null_safe_condition(left, right, EVENT_KEY), how)
-    return joined.select(*[F.col(f"l.{c}").alias(c) for c in df.columns])
+def _broadcast_numbers(numbers: DataFrame) -> DataFrame:
+    """``numbers`` marked for broadcast if few; rows of one number take far less room than rows of a dimension."""
+    return broadcast_if_small(numbers, 4 * broadcast_max_rows(numbers))
 
 
 _LEDGER = "folder string, file_name string, n_lines bigint, content bigint, table_name string, accepted boolean"
@@ -181,7 +184,8 @@ def file_contents(lines: DataFrame) -> DataFrame:
 
 
 _DELIVERED = StructType([*EVENT_SCHEMA.fields, StructField("table_name", StringType()), StructField("content", LongType())])
-_BY_MONTH = StructType([*WAREHOUSE_SCHEMA.fields, StructField("kept", BooleanType()), StructField("month", StringType())])
+_STORED = StructType([*WAREHOUSE_SCHEMA.fields, StructField("source", LongType())])
+_BY_MONTH = StructType([*_STORED.fields, StructField("kept", BooleanType()), StructField("month", StringType())])
 _ITEMS = StructType([*ITEM_SCHEMA.fields, StructField("item_file", StringType())])
 
 
@@ -194,20 +198,48 @@ def _history(store: TableStore, loaded: DataFrame, applied: DataFrame) -> DataFr
     return loaded.join(replaced, "src_file", "left_anti").select(*HISTORY_SCHEMA.names).union(rows.select(*EVENT_COLUMNS, "table_name"))
 
 
+def _merged(history: DataFrame) -> DataFrame:
+    """The merged events, each with the hash of its table's name as ``source``."""
+    rows = merge_tables(history, columns=[*EVENT_COLUMNS, "src_file"])
+    return rows.select(*EVENT_COLUMNS, F.xxhash64("src_file").alias("source"))
+
+
+def _key_hash() -> Column:
+    return F.xxhash64(*EVENT_KEY).alias("key")
+
+
+def _shared_keys(some: DataFrame, others: DataFrame) -> DataFrame:
+    """Hashes of the event keys that occur on both sides; only the hashes are shuffled."""
+    sides = some.select(_key_hash(), F.lit(1).alias("side")).union(others.select(_key_hash(), F.lit(2)))
+    return sides.groupBy("key").agg(F.bit_or("side").alias("side")).where("side = 3").select("key")
+
+
+def _build_rows(events: DataFrame, items: DataFrame) -> DataFrame:
+    """Warehouse rows of ``events`` with the source of each first event and its month."""
+    short = events.withColumn("user_session", packed_uuid("user_session"))
+    rows = enrich(keep_first(short, first=["source"]), items).withColumn("user_session", unpacked_uuid("user_session"))
+    return rows.select(*_STORED.names, F.coalesce(F.date_format("event_time", "yyyy-MM"), F.lit("none")).alias("month"))
+
+
+def _differing_months(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Months whose rows differ, by their number and the sum of their hashes."""
+    def hashes(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select("month", F.lit(sign).alias("n"), (F.xxhash64(*_STORED.names).cast("decimal(20,0)") * sign).alias("hash"))
+
+    sums = hashes(before, -1).union(hashes(after, 1)).groupBy("month").agg(F.sum("n").alias("n"), F.sum("hash").alias("hash"))
+    return sums.where("n != 0 or hash != 0").select("month")
+
+
 def _replace_months(store: TableStore, rows: DataFrame, months: DataFrame) -> None:
     """Write the rows of ``months`` in place of what the warehouse has for them.
 
     Each month gets a marker row as well, so that one without rows is replaced too.
     """
-    marks = months.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in WAREHOUSE_SCHEMA], F.lit(False).alias("kept"), "month")
-    rows = rows.join(months, "month", "left_semi").select(*WAREHOUSE_COLUMNS, F.lit(True).alias("kept"), "month")
+    marks = months.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in _STORED], F.lit(False).alias("kept"), "month")
+    rows = rows.join(months, "month", "left_semi").select(*_STORED.names, F.lit(True).alias("kept"), "month")
     store.replace_partitions(UPSERT_WAREHOUSE, rows.union(marks), "month")
 
 
-def _with_month(rows: DataFrame) -> DataFrame:
-    return rows.select(*WAREHOUSE_COLUMNS, F.coalesce(F.date_format("event_time", "yyyy-MM"), F.lit("none")).alias("month"))
-
-
 def upsert_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply new and corrected landing files to the warehouse in place.
 
@@ -219,6 +251,10 @@ def upsert_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     recomputed, and only products that lost or gained catalog rows are joined
     again.
 
+    Each warehouse row names the table of its event.  So the rows that a changed
+    table may affect are those from the table itself and those whose key occurs both
+    in it and in another table, which are few; only they are computed again.
+
     The warehouse is partitioned by month, and only months in which a row
     changes are written.  Delivered tables are stored by content, beside those
     that they replace, and the ledger comes last: after a stop, a rerun finds all
@@ -228,8 +264,8 @@ def upsert_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     store, loaded = table_store(spark, data_dir), event_log(spark, data_dir)
     if store.current_group(UPSERT_STATE) is None:
         catalog = item_catalog(spark, data_dir)
-        rows = _with_month(enrich(keep_first(merge_tables(loaded)), catalog))
-        _replace_months(store, rows, rows.select("month").distinct())
+        rows = _build_rows(_merged(loaded), catalog).withColumn("kept", F.lit(True))
+        store.replace_partitions(UPSERT_WAREHOUSE, rows, "month")
         items = catalog.withColumn("item_file", F.lit(None).cast("string"))
         store.write_group(UPSERT_STATE, {"items": items, "applied": spark.createDataFrame([], _LEDGER)})
     state = store.current_group(UPSERT_STATE)
@@ -255,24 +291,25 @@ def upsert_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     new_items = landed.items.select(*ITEM_TABLE_COLUMNS, F.col("file_name").alias("item_file"))
     items_after = items.join(item_files, "item_file", "left_anti").unionByName(new_items)
 
+    merged = _merged(after)
     if has_template(before) != has_template(after):
-        old, kept, events = warehouse, warehouse.limit(0), keep_first(merge_tables(after))
+        kept, events = warehouse.limit(0), merged
     else:
         changed = applied.join(names, ["folder", "file_name"], "left_semi").unionByName(statuses).where("accepted and table_name is not null")
-        changed = broadcast_if_small(changed.select(F.col("table_name").alias("src_file")).distinct())
-        in_merge = before.union(after).where(F.col("src_file").like(MERGE_PATTERN))
-        keys = in_merge.join(changed, "src_file", "left_semi").select(*EVENT_KEY).distinct()
+        changed = broadcast_if_small(store.replace(CHANGED_TABLES, changed.select(F.xxhash64("table_name").alias("source")).distinct()))
+        others, added = merged.join(changed, "source", "left_anti"), merged.join(changed, "source", "left_semi")
+        removed = warehouse.join(changed, "source", "left_semi").select(*added.columns)
+        shared = _broadcast_numbers(store.replace(SHARED_KEYS, _shared_keys(others, added.unionByName(removed))))
         products = items.join(item_files, "item_file", "left_semi").unionByName(new_items).select("product_id").where("product_id is not null").distinct()
-        others = _key_semi(warehouse, keys, "left_anti")
-        again = others.join(products, "product_id", "left_semi").select(*warehouse.columns)
-        old, kept = _key_semi(warehouse, keys, "left_semi").union(again), others.join(products, "product_id", "left_anti")
-        # A key has one event, which a product listed twice repeats.
-        events = keep_first(_key_semi(merge_tables(after), keys, "left_semi")).union(again.select(*EVENT_COLUMNS).distinct())
-
-    new = store.replace(NEW_ROWS, _with_month(enrich(events, items_after.select(*ITEM_TABLE_COLUMNS))))
-    rows = new.withColumn("more", F.lit(1)).union(old.select(*new.columns, F.lit(-1)))
-    months = rows.groupBy(*new.columns).agg(F.sum("more").alias("more")).where("more != 0").select("month").distinct()
-    months = store.replace(CHANGED_MONTHS, months)
-    _replace_months(store, kept.select(*new.columns).union(new), broadcast_if_small(months))
+        products = _broadcast_numbers(store.replace(CHANGED_PRODUCTS, products))
+        same = warehouse.join(changed, "source", "left_anti").withColumn("key", _key_hash()).join(shared, "key", "left_anti")
+        kept, again = same.join(products, "product_id", "left_anti"), same.join(products, "product_id", "left_semi")
+        rivals = others.withColumn("key", _key_hash()).join(shared, "key", "left_semi")
+        events = added.unionByName(rivals.drop("key")).unionByName(again.select(*added.columns))
+
+    new = store.replace(NEW_ROWS, _build_rows(events, items_after.select(*ITEM_TABLE_COLUMNS)))
+    rows = kept.select(*new.columns).union(new)
+    months = store.replace(CHANGED_MONTHS, _differing_months(warehouse, rows))
+    _replace_months(store, rows, broadcast_if_small(months))
     store.write_group(UPSERT_STATE, {"items": items_after, "applied": ledger})
     return store.read_partitions(UPSERT_WAREHOUSE, _BY_MONTH).where("kept").select(*WAREHOUSE_COLUMNS)

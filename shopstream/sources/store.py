@@ -23,6 +23,8 @@ from pyspark.sql.types import StructType
 
 _VERSION_PREFIX = "v-"
 _GROUP_MARKER = "_committed"
+# Ids, which fill most of an event, take far less room than with Parquet's usual codec.
+_CODEC = "zstd"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -50,7 +52,7 @@ def _children(spark: SparkSession, path: str) -> list[str]:
 
 def replace_partitions(df: DataFrame, path: str, *columns: str) -> None:
     """Write ``df`` under ``path``; Spark replaces the partitions of ``columns`` in it once all are written."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", _CODEC)
     writer.partitionBy(*columns).parquet(path)
 
 
@@ -80,7 +82,7 @@ class TableStore:
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new version of ``name`` and return the version path."""
         path = self.new_version_path(name)
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("compression", _CODEC)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

@@ -1,14 +1,18 @@
 """Landing files that arrive in parts, again under their old name, or one after another."""
 
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from fixtures import ITEMS, JAN, NOV, OCT, event, history, items, landing
+from shopstream.functions.columns import packed_uuid, unpacked_uuid
 from shopstream.plans import history as builds
 from shopstream.plans import landing as loads
 from shopstream.plans import warehouse
 from shopstream.sources.landing import parse_price
+from shopstream.sources.store import TableStore
 from shopstream.streaming import jobs
 
 OCTOBER = ("customer", "data_2022_oct.csv")
@@ -147,3 +151,62 @@ def test_only_months_that_change_are_written(spark, scratch):
     assert bag(builds.upsert_warehouse(spark, scratch)) == bag(builds.build_warehouse(spark, scratch))
     after = files()
     assert [m for m in after if after[m] != before.get(m)] == ["month=2023-01"]
+
+
+def test_an_update_moves_no_stored_rows_between_tasks(spark, scratch, monkeypatch):
+    shop = Shop(spark, scratch)
+    shop.deliver({OCTOBER: OCT})
+    builds.upsert_warehouse(spark, scratch)
+    plans, write = [], TableStore.replace_partitions
+
+    def watched(store, name, df, column):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(store, name, df, column)
+
+    monkeypatch.setattr(TableStore, "replace_partitions", watched)
+    shop.deliver({OCTOBER: OCT, ("customer", "data_2022_nov.csv"): NOV, ("item", "item.csv"): ITEMS})
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        builds.upsert_warehouse(spark, scratch)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert len(plans) == 1 and "Exchange hashpartitioning" not in plans[0]
+
+
+def test_events_shared_by_tables_survive_deliveries_and_stops(spark, scratch, monkeypatch):
+    """Made-up events with few different keys and times, so that most occur in several tables, often at the same time."""
+    rng = random.Random(5)
+    tables = ["data_2022_oct", "data_2022_nov", "data_2023_jan"]
+    times = ["2022-10-05 10:00:00", "2022-11-05 10:00:00", "2023-01-05 10:00:00"]
+    loaded = [event(rng.choice([*times, None]), product=rng.randint(1, 9), user=rng.randint(1, 4), src=rng.choice(tables)) for _ in range(60)]
+    history(spark, loaded).write.parquet(f"{scratch}/event_log.parquet")
+    items(spark, [(1, 10, "a.b", "x"), (1, 10, "a.b", "x"), (2, 20, None, "y")]).write.parquet(f"{scratch}/item_catalog.parquet")
+
+    def csv():
+        lines = [f"{rng.choice(times)} UTC,view,{rng.randint(1, 9)},1.00,{rng.randint(1, 4)},s" for _ in range(12)]
+        return "\n".join([OCT.split("\n")[0], *lines])
+
+    def deliver(files):
+        landing(spark, files).coalesce(1).write.mode("overwrite").parquet(f"{scratch}/landing_lines.parquet")
+
+    def stop(*args, **kwargs):
+        raise InterruptedError
+
+    files = {("item", "item.csv"): ITEMS}
+    for table in ["data_2023_jan", "data_2022_oct", "data_2023_jan"]:
+        files[("customer", f"{table}.csv")] = csv()
+        deliver(files)
+        if table == "data_2022_oct":  # the job stops before it notes the files as applied
+            with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+                patch.setattr(TableStore, "write_group", stop)
+                builds.upsert_warehouse(spark, scratch)
+        assert bag(builds.upsert_warehouse(spark, scratch)) == bag(builds.build_warehouse(spark, scratch))
+
+
+def test_packed_session_ids_come_back(spark):
+    plain = "0a1b2c3d-0000-4000-8000-00000000000f"
+    texts = [plain, plain.upper(), plain + "\n", plain.replace("-", ""), "", "s", "\x01" + "a" * 16, "é", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "id string").select("id", packed_uuid("id").alias("packed"))
+    assert [r.back for r in rows.select(unpacked_uuid("packed").alias("back")).collect()] == texts
+    assert len(rows.first().packed) == 17
